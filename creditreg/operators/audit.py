@@ -114,14 +114,9 @@ def lake_summary(inventory: DataFrame, roots: DataFrame) -> DataFrame:
                            "first_date", "last_date").unionByName(totals)
 
 
-def lake_audit(lakes: DataFrame, files: DataFrame, area_columns: DataFrame) -> DataFrame:
-    """Every structural problem as (root, check, area, file_name, detail)."""
-    inv = file_inventory(files)
-    null_name = F.lit(None).cast("string")
+def per_file_findings(files: DataFrame, area_columns: DataFrame) -> DataFrame:
+    """Findings that depend on one file only: name, readability, header, widths."""
     parts = [
-        missing_areas(lakes, files).select("root", F.lit("missing_area").alias("check"), "area",
-                                           null_name.alias("file_name"),
-                                           F.concat(F.lit("missing folder "), F.col("area")).alias("detail")),
         bad_filenames(files).select("root", F.lit("bad_filename").alias("check"), "area", "file_name",
                                     F.lit("file name does not start with a date").alias("detail")),
         unreadable_files(files).select("root", F.lit("unreadable").alias("check"), "area", "file_name",
@@ -132,16 +127,6 @@ def lake_audit(lakes: DataFrame, files: DataFrame, area_columns: DataFrame) -> D
         bad_width_rows(files, area_columns).select(
             "root", F.lit("bad_width").alias("check"), "area", "file_name",
             F.concat(F.col("bad_rows").cast("string"), F.lit(" row(s) with wrong column count")).alias("detail")),
-        duplicate_dates(inv).select(
-            "root", F.lit("duplicate_date").alias("check"), "area", null_name.alias("file_name"),
-            F.concat(F.lit("files for "), F.col("file_date").cast("string"), F.lit(": "),
-                     F.array_join("file_names", ", ")).alias("detail")),
-        missing_days(inv).select(
-            "root", F.lit("missing_days").alias("check"), "area", null_name.alias("file_name"),
-            F.concat(F.col("n_missing").cast("string"), F.lit(" missing day(s) between "),
-                     F.col("first_date").cast("string"), F.lit(" and "), F.col("last_date").cast("string"),
-                     F.lit(": "), F.array_join(F.transform("preview", lambda d: d.cast("string")), ", "))
-            .alias("detail")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -149,6 +134,34 @@ def lake_audit(lakes: DataFrame, files: DataFrame, area_columns: DataFrame) -> D
     return out
 
 
+def multi_file_findings(lakes: DataFrame, presence: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Findings across files: missing areas, duplicate dates, missing days.
+
+    ``presence``: (root, area) pairs with at least one file of any name.
+    """
+    null_name = F.lit(None).cast("string")
+    want = lakes.select("root", F.explode(F.array(*[F.lit(a) for a in AREAS])).alias("area"))
+    missing = want.join(presence.select("root", "area").distinct(), ["root", "area"], "left_anti")
+    return (missing.select("root", F.lit("missing_area").alias("check"), "area", null_name.alias("file_name"),
+                           F.concat(F.lit("missing folder "), F.col("area")).alias("detail"))
+            .unionByName(duplicate_dates(inventory).select(
+                "root", F.lit("duplicate_date").alias("check"), "area", null_name.alias("file_name"),
+                F.concat(F.lit("files for "), F.col("file_date").cast("string"), F.lit(": "),
+                         F.array_join("file_names", ", ")).alias("detail")))
+            .unionByName(missing_days(inventory).select(
+                "root", F.lit("missing_days").alias("check"), "area", null_name.alias("file_name"),
+                F.concat(F.col("n_missing").cast("string"), F.lit(" missing day(s) between "),
+                         F.col("first_date").cast("string"), F.lit(" and "), F.col("last_date").cast("string"),
+                         F.lit(": "), F.array_join(F.transform("preview", lambda d: d.cast("string")), ", "))
+                .alias("detail"))))
+
+
+def lake_audit(lakes: DataFrame, files: DataFrame, area_columns: DataFrame) -> DataFrame:
+    """Every structural problem as (root, check, area, file_name, detail)."""
+    return per_file_findings(files, area_columns).unionByName(
+        multi_file_findings(lakes, files.select("root", "area"), file_inventory(files)))
+
+
 def audit_verdicts(lakes: DataFrame, problems: DataFrame) -> DataFrame:
     """Per root: number of problems and pass/fail (duplicate content never fails)."""
     n = problems.groupBy("root").agg(F.count("*").alias("n_problems"))

@@ -16,6 +16,7 @@ from creditreg.operators import history as HI
 from creditreg.operators import lake_metrics as LM
 from creditreg.operators import reconcile as RE
 from creditreg.sources import lake as LK
+from creditreg.session import cut_lineage
 from creditreg.sources.tables import lake_rules, read_table
 
 DEFAULT_DAY = "2025-03-15"
@@ -129,7 +130,7 @@ def _parsed_lake(spark, tables_dir) -> DataFrame:
     The checkpoint (in the session's shared checkpoint folder) lets the nine
     checks read each file's bytes once and survives executor loss.
     """
-    return LK.file_records(_files(spark, tables_dir)).checkpoint(eager=True)
+    return cut_lineage(LK.file_records(_files(spark, tables_dir)))
 
 
 def coherence_report(spark, tables_dir):

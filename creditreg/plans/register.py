@@ -161,8 +161,8 @@ def backfill_range(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END, lake
     not given) with the idempotent publication of ``publish_days``.
     """
     from creditreg.sources import writer as W
-    from creditreg.session import new_work_dir
-    rows = backfill_rows(Feeds(spark, tables_dir), start, end).checkpoint(eager=True)
+    from creditreg.session import cut_lineage, new_work_dir
+    rows = cut_lineage(backfill_rows(Feeds(spark, tables_dir), start, end))
     root = lake_root or new_work_dir(spark, "backfill")
     W.publish_days(spark, rows, root, start, end, overwrite=overwrite)
     return rows

@@ -41,11 +41,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        master = sc.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        # A single-machine session with no setting: its own folder, on the only machine.
+        import tempfile
+        root = tempfile.mkdtemp(prefix="creditreg-checkpoints-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/creditreg-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    Used where a result is read by several later steps (so it is computed
+    once) and before writing files (so a lost executor never forces the whole
+    upstream plan to rerun).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
