@@ -138,9 +138,13 @@ def list_lake_folder(spark: SparkSession, root_path: str, root_name: str | None
         p = jvm.org.apache.hadoop.fs.Path(base, area)
         if not fs.exists(p):
             continue
-        for st in fs.listStatus(p):
-            if st.isFile():
-                listed.append((area, st.getPath().getName(), int(st.getLen()), st.getPath().toString()))
+        statuses = list(fs.listStatus(p))
+        names = {st.getPath().getName() for st in statuses}
+        for st in statuses:
+            n = st.getPath().getName()
+            # Skip the checksum sidecars ('.<name>.crc') a local Hadoop file system keeps.
+            if st.isFile() and not (n.startswith(".") and n.endswith(".crc") and n[1:-4] in names):
+                listed.append((area, n, int(st.getLen()), st.getPath().toString()))
     name = root_name or root_path
     listing = spark.createDataFrame(listed, "area string, file_name string, length bigint, path string")
     content = (spark.read.format("binaryFile").option("ignoreCorruptFiles", "false")
