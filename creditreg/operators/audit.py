@@ -55,7 +55,7 @@ def header_mismatches(files: DataFrame, area_columns: DataFrame) -> DataFrame:
     df = dated_files(files).where(F.col("readable"))
     # area_columns is the fixed layout table (one row per area and position).
     exp = F.broadcast(expected_headers(area_columns))
-    first = F.element_at("lines", 1)
+    first = F.try_element_at("lines", F.lit(1))
     return (df.join(exp, "area", "left")
             .where(F.col("expected").isNull() | ~(C.csv_fields(first) == F.col("expected")))
             .select("root", "area", "file_name", first.alias("header")))

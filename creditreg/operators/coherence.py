@@ -89,7 +89,7 @@ def malformed_dates(records: DataFrame) -> DataFrame:
     and the other two when non-empty.
     """
     def raw(area, name):
-        return F.element_at("fields", AREA_COLUMNS[area].index(name) + 1)
+        return F.try_element_at("fields", F.lit(AREA_COLUMNS[area].index(name)) + 1)
 
     def bad(area, name, required=True):
         v = raw(area, name)
@@ -109,7 +109,7 @@ def malformed_dates(records: DataFrame) -> DataFrame:
             .when(a == "consultation", cons_bad).otherwise(F.lit(False)))
     return (records.where((F.col("line") != F.lit("")) & (F.size("fields") == width) & F.coalesce(cond, F.lit(False)))
             .select(F.lit("malformed_date").alias("rule"), "root", "area", "file_name",
-                    F.element_at("fields", 1).alias("cle_bdf")))
+                    F.try_element_at("fields", F.lit(1)).alias("cle_bdf")))
 
 
 def coherence_violations(ins: DataFrame, rad: DataFrame, cons: DataFrame, records: DataFrame) -> DataFrame:

@@ -143,13 +143,25 @@ def status_as_of(spark, tables_dir, day=DEFAULT_DAY):
                              reg["inscriptions"], day)
 
 
+def backfill_from(incidents: DataFrame, requests: DataFrame, rules: Rules, start, end) -> DataFrame:
+    """Register rows of start..end from accepted incidents (whole history) and requests.
+
+    The closed form of running the daily job on every day in order: keys are
+    independent, so promotions, removals and answers follow from each key's
+    dated events without a day loop.
+    """
+    reg = L.derive_register(L.open_cases(incidents), rules)
+    s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
+    req = requests.where(F.col("date_consultation").between(s, e))
+    return A.register_rows(reg, L.answer_requests(req, L.lookup_events(reg)), start, end)
+
+
 def backfill_rows(feeds: Feeds, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Every register row of start..end, computed from the whole incident history."""
-    reg = feeds.register()
     s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
     # Copies of a request share its date, so the range filter may run before intake.
     req = I.accepted_requests(feeds.requests_raw.where(F.col("date_consultation").between(s, e)))
-    return A.register_rows(reg, _answers(feeds, reg, req), start, end)
+    return backfill_from(feeds.incidents, req, feeds.rules, start, end)
 
 
 def backfill_range(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END, lake_root: str | None = None,

@@ -55,7 +55,7 @@ def _typed_area_rows(records: DataFrame, area: str) -> DataFrame:
     cols = AREA_COLUMNS[area]
     out = records
     for i, name in enumerate(cols):
-        raw = F.element_at("fields", i + 1)
+        raw = F.try_element_at("fields", F.lit(i + 1))
         raw = F.when(raw != F.lit(""), raw)
         if name in DATE_COLUMNS:
             out = out.withColumn("_raw_" + name, raw).withColumn(name, row_date(raw))
