@@ -66,4 +66,10 @@ def cut_lineage(df):
     upstream plan to rerun).
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: writing a reliable checkpoint otherwise recomputes the plan
+    # once to count and once to write.  Spilled blocks are released afterwards.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
