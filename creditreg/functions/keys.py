@@ -19,8 +19,8 @@ INCIDENT_TYPES = ("PAIEMENT", "SURENDETTEMENT")
 
 
 def trim_blanks(c: Column) -> Column:
-    """Remove leading and trailing ASCII spaces and tabs."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    """Remove leading and trailing ASCII spaces and tabs (a character trim, no regex)."""
+    return F.btrim(c, F.lit(" \t"))
 
 
 def is_register_key(c: Column) -> Column:

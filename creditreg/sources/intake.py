@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 from creditreg.functions import keys as K
 
+FEED_COLUMNS = {
+    "incidents": ["incident_id", "cle_bdf", "date_incident", "type_incident", "received_at"],
+    "requests": ["request_id", "cle_bdf", "date_consultation", "received_at"],
+}
+
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 
@@ -36,11 +41,13 @@ def incident_checks(df: DataFrame) -> DataFrame:
 def incident_intake(incidents: DataFrame) -> DataFrame:
     """One row per distinct incident_id with its validation outcome.
 
-    Resent copies are identical, so any copy represents the incident.  The
-    de-duplication is a hash aggregate on ``incident_id`` (partial on the map
-    side, so copies in one input split collapse before the shuffle).
+    Resent copies are identical in every column, so de-duplicating whole
+    rows keeps exactly one row per id.  It runs as a hash aggregate (partial
+    on the map side, so copies in one input split collapse before the
+    shuffle); keeping "any row per id" instead would need a sort-based
+    aggregate over string buffers.
     """
-    once = incidents.dropDuplicates(["incident_id"])
+    once = incidents.select(*FEED_COLUMNS["incidents"]).distinct()
     return (incident_checks(once)
             .select("incident_id", "cle_bdf", "date_incident", "type_incident",
                     "received_at", "status", "reason"))
@@ -70,7 +77,7 @@ def request_intake(requests: DataFrame) -> DataFrame:
     Distinct request ids for the same key and day are separate lookups and all
     stay; only resent copies (same id) collapse.
     """
-    once = requests.dropDuplicates(["request_id"])
+    once = requests.select(*FEED_COLUMNS["requests"]).distinct()
     return (request_checks(once)
             .select("request_id", "cle_bdf", "date_consultation", "received_at", "status", "reason"))
 
