@@ -2,12 +2,12 @@
 
 import pytest
 
-from creditreg.plans import register
+from creditreg.plans import lakes, register
 from creditreg.plans.reference_sql import reference_sql
 from tests.compare import diff, duckdb_rows, spark_rows
 
 SQL = reference_sql()
-JOBS = {name: getattr(register, name) for name in SQL if hasattr(register, name)}
+JOBS = {name: getattr(module, name) for name in SQL for module in (register, lakes) if hasattr(module, name)}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
