@@ -16,6 +16,7 @@ from creditreg.operators import analytics as A
 from creditreg.operators import lifecycle as L
 from creditreg.operators import traffic as TR
 from creditreg.rules import Rules
+from creditreg.session import cut_lineage
 from creditreg.sources import intake as I
 from creditreg.sources.tables import read_table, rule_set
 
@@ -34,15 +35,34 @@ class Feeds:
         self.incidents_raw = read_table(spark, tables_dir, "incidents")
         self.requests_raw = read_table(spark, tables_dir, "requests")
         self.rules = Rules.from_mapping(rule_set(spark, tables_dir, rules_name), byte_order)
+        self._incidents = None
+        self._requests = None
 
     @property
     def incidents(self) -> DataFrame:
-        return I.accepted_incidents(self.incidents_raw)
+        """Accepted incidents, materialised once per job.
+
+        The register derives five or six branches from them (watch periods,
+        listings, promotions, removals, keys); without the checkpoint each
+        branch would repeat the de-duplication shuffle, since different
+        filters are pushed below it and the exchanges are no longer identical.
+        """
+        if self._incidents is None:
+            self._incidents = cut_lineage(I.accepted_incidents(self.incidents_raw))
+        return self._incidents
 
     @property
     def requests(self) -> DataFrame:
+        """Accepted requests (recomputed from the feed at each use)."""
         return I.accepted_requests(self.requests_raw)
 
+    def requests_reused(self) -> DataFrame:
+        """Accepted requests materialised once, for jobs that read them twice
+        (distinct (key, day) pairs, then the join back of the answers)."""
+        if self._requests is None:
+            self._requests = cut_lineage(self.requests)
+        return self._requests
+
     def cases(self, up_to=None) -> DataFrame:
         inc = self.incidents
         if up_to is not None:
@@ -126,7 +146,7 @@ def open_cases(spark, tables_dir):
 
 def _answers(feeds: Feeds, reg=None, requests: DataFrame | None = None) -> DataFrame:
     reg = reg or feeds.register()
-    req = feeds.requests if requests is None else requests
+    req = feeds.requests_reused() if requests is None else requests
     return L.answer_requests(req, L.lookup_events(reg))
 
 
@@ -160,7 +180,7 @@ def backfill_rows(feeds: Feeds, start=DEFAULT_START, end=DEFAULT_END) -> DataFra
     """Every register row of start..end, computed from the whole incident history."""
     s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
     # Copies of a request share its date, so the range filter may run before intake.
-    req = I.accepted_requests(feeds.requests_raw.where(F.col("date_consultation").between(s, e)))
+    req = cut_lineage(I.accepted_requests(feeds.requests_raw.where(F.col("date_consultation").between(s, e))))
     return backfill_from(feeds.incidents, req, feeds.rules, start, end)
 
 
@@ -212,7 +232,7 @@ def same_day_lag_answers(spark, tables_dir):
     """Lookups answered SURVEILLANCE on the day the key was promoted."""
     feeds = Feeds(spark, tables_dir)
     reg = feeds.register()
-    req = feeds.requests
+    req = feeds.requests_reused()
     pairs = req.select("cle_bdf", "date_consultation").distinct()
     ans = L.status_at_dates(pairs, L.lookup_events(reg))
     promo_days = reg["promotions"].select("cle_bdf", F.col("date_inscription").alias("date_consultation"))
@@ -226,7 +246,7 @@ def stale_listing_answers(spark, tables_dir):
     """Lookups answered INSCRIT although that listing was already removed."""
     feeds = Feeds(spark, tables_dir)
     reg = feeds.register()
-    req = feeds.requests
+    req = feeds.requests_reused()
     pairs = req.select("cle_bdf", "date_consultation").distinct()
     ans = L.status_at_dates(pairs, L.lookup_events(reg)).where(F.col("statut_ficp") == "INSCRIT")
     rad = reg["radiations"].groupBy("cle_bdf", "date_inscription").agg(
