@@ -172,13 +172,16 @@ def status_at_dates(pairs: DataFrame, events: DataFrame, date_col: str = "date_c
     return run.select(*keys, F.col("eff_date").alias(date_col), *_status_from(F.col("best"), F.col("last_surv")))
 
 
-def answer_requests(requests: DataFrame, events: DataFrame, keys=KEY) -> DataFrame:
+def answer_requests(requests: DataFrame, events: DataFrame, keys=KEY, pairs: DataFrame | None = None) -> DataFrame:
     """Answer every request row (repeats kept) by its own date.
 
     The as-of join runs on distinct (key, date) pairs and the answers are
     joined back on (key, date): a hot key's traffic is never sorted per key.
+    ``pairs`` may be given when they are cheaper to get elsewhere (for
+    example from the raw feed, before de-duplication).
     """
-    pairs = requests.select(*keys, "date_consultation").distinct()
+    if pairs is None:
+        pairs = requests.select(*keys, "date_consultation").distinct()
     answers = status_at_dates(pairs, events, "date_consultation", keys)
     return requests.join(answers, [*keys, "date_consultation"], "inner")
 

@@ -36,7 +36,6 @@ class Feeds:
         self.requests_raw = read_table(spark, tables_dir, "requests")
         self.rules = Rules.from_mapping(rule_set(spark, tables_dir, rules_name), byte_order)
         self._incidents = None
-        self._requests = None
 
     @property
     def incidents(self) -> DataFrame:
@@ -53,15 +52,12 @@ class Feeds:
 
     @property
     def requests(self) -> DataFrame:
-        """Accepted requests (recomputed from the feed at each use)."""
+        """Accepted requests, one row per request id (the largest table: never materialised)."""
         return I.accepted_requests(self.requests_raw)
 
-    def requests_reused(self) -> DataFrame:
-        """Accepted requests materialised once, for jobs that read them twice
-        (distinct (key, day) pairs, then the join back of the answers)."""
-        if self._requests is None:
-            self._requests = cut_lineage(self.requests)
-        return self._requests
+    def request_days(self) -> DataFrame:
+        """Distinct (key, day) pairs of accepted requests, straight from the raw feed."""
+        return I.accepted_request_days(self.requests_raw)
 
     def cases(self, up_to=None) -> DataFrame:
         inc = self.incidents
@@ -144,10 +140,9 @@ def open_cases(spark, tables_dir):
     return L.open_cases(I.accepted_incidents(read_table(spark, tables_dir, "incidents")))
 
 
-def _answers(feeds: Feeds, reg=None, requests: DataFrame | None = None) -> DataFrame:
+def _answers(feeds: Feeds, reg=None) -> DataFrame:
     reg = reg or feeds.register()
-    req = feeds.requests_reused() if requests is None else requests
-    return L.answer_requests(req, L.lookup_events(reg))
+    return L.answer_requests(feeds.requests, L.lookup_events(reg), pairs=feeds.request_days())
 
 
 def answer_consultations(spark, tables_dir):
@@ -163,7 +158,8 @@ def status_as_of(spark, tables_dir, day=DEFAULT_DAY):
                              reg["inscriptions"], day)
 
 
-def backfill_from(incidents: DataFrame, requests: DataFrame, rules: Rules, start, end) -> DataFrame:
+def backfill_from(incidents: DataFrame, requests: DataFrame, rules: Rules, start, end,
+                  request_days: DataFrame | None = None) -> DataFrame:
     """Register rows of start..end from accepted incidents (whole history) and requests.
 
     The closed form of running the daily job on every day in order: keys are
@@ -173,15 +169,17 @@ def backfill_from(incidents: DataFrame, requests: DataFrame, rules: Rules, start
     reg = L.derive_register(L.open_cases(incidents), rules)
     s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
     req = requests.where(F.col("date_consultation").between(s, e))
-    return A.register_rows(reg, L.answer_requests(req, L.lookup_events(reg)), start, end)
+    pairs = None if request_days is None else request_days.where(F.col("date_consultation").between(s, e))
+    return A.register_rows(reg, L.answer_requests(req, L.lookup_events(reg), pairs=pairs), start, end)
 
 
 def backfill_rows(feeds: Feeds, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Every register row of start..end, computed from the whole incident history."""
     s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
     # Copies of a request share its date, so the range filter may run before intake.
-    req = cut_lineage(I.accepted_requests(feeds.requests_raw.where(F.col("date_consultation").between(s, e))))
-    return backfill_from(feeds.incidents, req, feeds.rules, start, end)
+    raw = feeds.requests_raw.where(F.col("date_consultation").between(s, e))
+    return backfill_from(feeds.incidents, I.accepted_requests(raw), feeds.rules, start, end,
+                         request_days=I.accepted_request_days(raw))
 
 
 def backfill_range(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END, lake_root: str | None = None,
@@ -232,9 +230,8 @@ def same_day_lag_answers(spark, tables_dir):
     """Lookups answered SURVEILLANCE on the day the key was promoted."""
     feeds = Feeds(spark, tables_dir)
     reg = feeds.register()
-    req = feeds.requests_reused()
-    pairs = req.select("cle_bdf", "date_consultation").distinct()
-    ans = L.status_at_dates(pairs, L.lookup_events(reg))
+    req = feeds.requests
+    ans = L.status_at_dates(feeds.request_days(), L.lookup_events(reg))
     promo_days = reg["promotions"].select("cle_bdf", F.col("date_inscription").alias("date_consultation"))
     hits = (ans.where(F.col("statut_ficp") == "SURVEILLANCE")
             .join(promo_days, ["cle_bdf", "date_consultation"], "left_semi"))
@@ -246,9 +243,8 @@ def stale_listing_answers(spark, tables_dir):
     """Lookups answered INSCRIT although that listing was already removed."""
     feeds = Feeds(spark, tables_dir)
     reg = feeds.register()
-    req = feeds.requests_reused()
-    pairs = req.select("cle_bdf", "date_consultation").distinct()
-    ans = L.status_at_dates(pairs, L.lookup_events(reg)).where(F.col("statut_ficp") == "INSCRIT")
+    req = feeds.requests
+    ans = L.status_at_dates(feeds.request_days(), L.lookup_events(reg)).where(F.col("statut_ficp") == "INSCRIT")
     rad = reg["radiations"].groupBy("cle_bdf", "date_inscription").agg(
         F.min("date_radiation").alias("date_radiation"))
     hits = (ans.join(rad, ["cle_bdf", "date_inscription"])

@@ -89,6 +89,17 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
             .drop("status", "reason"))
 
 
+def accepted_request_days(requests: DataFrame) -> DataFrame:
+    """Distinct (normalised key, day) pairs of accepted requests, from the raw feed.
+
+    Resent copies share key and day, so no per-id de-duplication is needed:
+    a distinct on the pair combines map-side and ships one row per pair and
+    input split, however many lookups a hot key receives.
+    """
+    return (request_checks(requests.select("request_id", "cle_bdf", "date_consultation", "received_at"))
+            .where(F.col("status") == ACCEPTED).select("cle_bdf", "date_consultation").distinct())
+
+
 def write_intake(intake: DataFrame, accepted_path: str, quarantine_path: str) -> None:
     """Write accepted rows and quarantined rows (with reasons) as Parquet tables.
 
