@@ -58,4 +58,42 @@ cons AS (SELECT * FROM rows_ok WHERE area = 'consultation'),
 inv AS (
   SELECT root, area, file_name, file_date, CAST(greatest(len(lines) - 1, 0) AS BIGINT) AS data_rows,
          md5(content) AS md5, greatest(len(lines) - 1, 0) = 0 AS is_empty, CAST(size_bytes AS BIGINT) AS size_bytes
-  FROM readable)
+  FROM readable),
+-- Per-lake schedule: H(x) mod m folded over four 32-bit chunks of the hex digest,
+-- the digest read big-endian or, for 'little' rule sets, with its bytes reversed.
+root_rules AS (SELECT l.root, r.* FROM lakes l JOIN rule_sets r USING (rule_set)),
+lake_hex AS (
+  SELECT k.root, k.cle_bdf, rr.payment_delay_min, rr.payment_delay_max, rr.radiation_delay_min,
+         rr.radiation_delay_max, rr.radiation_share,
+    CASE WHEN rr.byte_order = 'little' THEN substr(md5('pay:' || k.cle_bdf), 31, 2)||substr(md5('pay:' || k.cle_bdf), 29, 2)||substr(md5('pay:' || k.cle_bdf), 27, 2)||substr(md5('pay:' || k.cle_bdf), 25, 2)||substr(md5('pay:' || k.cle_bdf), 23, 2)||substr(md5('pay:' || k.cle_bdf), 21, 2)||substr(md5('pay:' || k.cle_bdf), 19, 2)||substr(md5('pay:' || k.cle_bdf), 17, 2)||substr(md5('pay:' || k.cle_bdf), 15, 2)||substr(md5('pay:' || k.cle_bdf), 13, 2)||substr(md5('pay:' || k.cle_bdf), 11, 2)||substr(md5('pay:' || k.cle_bdf), 9, 2)||substr(md5('pay:' || k.cle_bdf), 7, 2)||substr(md5('pay:' || k.cle_bdf), 5, 2)||substr(md5('pay:' || k.cle_bdf), 3, 2)||substr(md5('pay:' || k.cle_bdf), 1, 2) ELSE md5('pay:' || k.cle_bdf) END AS hp,
+    CASE WHEN rr.byte_order = 'little' THEN substr(md5('radp:' || k.cle_bdf), 31, 2)||substr(md5('radp:' || k.cle_bdf), 29, 2)||substr(md5('radp:' || k.cle_bdf), 27, 2)||substr(md5('radp:' || k.cle_bdf), 25, 2)||substr(md5('radp:' || k.cle_bdf), 23, 2)||substr(md5('radp:' || k.cle_bdf), 21, 2)||substr(md5('radp:' || k.cle_bdf), 19, 2)||substr(md5('radp:' || k.cle_bdf), 17, 2)||substr(md5('radp:' || k.cle_bdf), 15, 2)||substr(md5('radp:' || k.cle_bdf), 13, 2)||substr(md5('radp:' || k.cle_bdf), 11, 2)||substr(md5('radp:' || k.cle_bdf), 9, 2)||substr(md5('radp:' || k.cle_bdf), 7, 2)||substr(md5('radp:' || k.cle_bdf), 5, 2)||substr(md5('radp:' || k.cle_bdf), 3, 2)||substr(md5('radp:' || k.cle_bdf), 1, 2) ELSE md5('radp:' || k.cle_bdf) END AS hd,
+    CASE WHEN rr.byte_order = 'little' THEN substr(md5('radd:' || k.cle_bdf), 31, 2)||substr(md5('radd:' || k.cle_bdf), 29, 2)||substr(md5('radd:' || k.cle_bdf), 27, 2)||substr(md5('radd:' || k.cle_bdf), 25, 2)||substr(md5('radd:' || k.cle_bdf), 23, 2)||substr(md5('radd:' || k.cle_bdf), 21, 2)||substr(md5('radd:' || k.cle_bdf), 19, 2)||substr(md5('radd:' || k.cle_bdf), 17, 2)||substr(md5('radd:' || k.cle_bdf), 15, 2)||substr(md5('radd:' || k.cle_bdf), 13, 2)||substr(md5('radd:' || k.cle_bdf), 11, 2)||substr(md5('radd:' || k.cle_bdf), 9, 2)||substr(md5('radd:' || k.cle_bdf), 7, 2)||substr(md5('radd:' || k.cle_bdf), 5, 2)||substr(md5('radd:' || k.cle_bdf), 3, 2)||substr(md5('radd:' || k.cle_bdf), 1, 2) ELSE md5('radd:' || k.cle_bdf) END AS hr
+  FROM (SELECT DISTINCT root, cle_bdf FROM ins) k JOIN root_rules rr USING (root)),
+lake_sched AS (
+  SELECT root, cle_bdf,
+    CAST(payment_delay_min + ((((((((((('0x' || substr(hp, 1, 8))::BIGINT % (payment_delay_max - payment_delay_min + 1))) * 4294967296 + ('0x' || substr(hp, 9, 8))::BIGINT) % (payment_delay_max - payment_delay_min + 1))) * 4294967296 + ('0x' || substr(hp, 17, 8))::BIGINT) % (payment_delay_max - payment_delay_min + 1))) * 4294967296 + ('0x' || substr(hp, 25, 8))::BIGINT) % (payment_delay_max - payment_delay_min + 1)) AS INTEGER) AS payment_delay,
+    ((((((((((('0x' || substr(hd, 1, 8))::BIGINT % 10000)) * 4294967296 + ('0x' || substr(hd, 9, 8))::BIGINT) % 10000)) * 4294967296 + ('0x' || substr(hd, 17, 8))::BIGINT) % 10000)) * 4294967296 + ('0x' || substr(hd, 25, 8))::BIGINT) % 10000) / 10000.0 < radiation_share AS will_radiate,
+    CAST(radiation_delay_min + ((((((((((('0x' || substr(hr, 1, 8))::BIGINT % (radiation_delay_max - radiation_delay_min + 1))) * 4294967296 + ('0x' || substr(hr, 9, 8))::BIGINT) % (radiation_delay_max - radiation_delay_min + 1))) * 4294967296 + ('0x' || substr(hr, 17, 8))::BIGINT) % (radiation_delay_max - radiation_delay_min + 1))) * 4294967296 + ('0x' || substr(hr, 25, 8))::BIGINT) % (radiation_delay_max - radiation_delay_min + 1)) AS INTEGER) AS radiation_delay
+  FROM lake_hex),
+lsurv AS (SELECT root, cle_bdf, date_surveillance AS s FROM ins
+          WHERE statut_ficp = 'SURVEILLANCE' AND date_surveillance IS NOT NULL),
+ldirect AS (SELECT root, cle_bdf, date_inscription AS i FROM ins
+            WHERE statut_ficp = 'INSCRIT' AND type_incident = 'SURENDETTEMENT' AND date_inscription IS NOT NULL),
+lstarts AS (
+  SELECT d.root, d.cle_bdf, d.s, CAST(d.s + sc.payment_delay AS DATE) AS due,
+         lead(d.s) OVER (PARTITION BY d.root, d.cle_bdf ORDER BY d.s) AS next_s
+  FROM (SELECT DISTINCT root, cle_bdf, s FROM lsurv) d JOIN lake_sched sc USING (root, cle_bdf)),
+lfirst AS (SELECT root, cle_bdf, min(s) AS s, arg_min(due, s) AS due FROM lstarts
+           WHERE next_s IS NULL OR next_s >= due GROUP BY root, cle_bdf),
+lpromo AS (SELECT f.* FROM lfirst f WHERE NOT EXISTS (
+             SELECT 1 FROM ldirect d WHERE d.root = f.root AND d.cle_bdf = f.cle_bdf AND d.i < f.due)),
+llist AS (SELECT root, cle_bdf, i FROM ldirect UNION ALL SELECT root, cle_bdf, due FROM lpromo),
+lrad AS (SELECT l.root, l.cle_bdf, CAST(l.i + sc.radiation_delay AS DATE) AS r, l.i
+         FROM llist l JOIN lake_sched sc USING (root, cle_bdf) WHERE sc.will_radiate),
+lspan AS (SELECT root, min(file_date) AS lo, max(file_date) AS hi FROM inv GROUP BY root),
+expected_events AS (
+  SELECT p.root, 'promotion' AS kind, 'inscription' AS area, p.cle_bdf, p.due AS event_date, p.s AS date_ref
+  FROM lpromo p JOIN lspan USING (root) WHERE p.due BETWEEN lo AND hi
+  UNION ALL
+  SELECT r.root, 'radiation', 'radiation', r.cle_bdf, r.r, r.i FROM lrad r JOIN lspan USING (root)
+  WHERE r.r BETWEEN lo AND hi)
