@@ -82,12 +82,13 @@ def promotions(surveillances: DataFrame, directs: DataFrame, keys=KEY, rules=Non
     w = Window.partitionBy(*keys).orderBy("date_surveillance")
     cands = (starts.withColumn("next_start", F.lead("date_surveillance").over(w))
              .where(F.col("next_start").isNull() | (F.col("next_start") >= F.col("due"))))
-    first = cands.groupBy(*keys).agg(F.min(F.struct("date_surveillance", "due")).alias("c"))
+    # min / min_by over dates keep fixed-width buffers, so this is a hash aggregate.
+    first = cands.groupBy(*keys).agg(F.min("date_surveillance").alias("date_surveillance"),
+                                     F.min_by("due", "date_surveillance").alias("due"))
     first_direct = directs.groupBy(*keys).agg(F.min("date_inscription").alias("first_direct"))
     promo = (first.join(first_direct, keys, "left")
-             .where(F.col("first_direct").isNull() | (F.col("first_direct") >= F.col("c.due")))
-             .select(*keys, F.col("c.date_surveillance").alias("date_surveillance"),
-                     F.col("c.due").alias("date_inscription")))
+             .where(F.col("first_direct").isNull() | (F.col("first_direct") >= F.col("due")))
+             .select(*keys, "date_surveillance", F.col("due").alias("date_inscription")))
     if end is not None:
         promo = promo.where(F.col("date_inscription") <= F.lit(end).cast("date"))
     return promo
@@ -111,11 +112,29 @@ def radiations(inscriptions: DataFrame, rules=None, keys=KEY) -> DataFrame:
                     "type_incident"))
 
 
-def _listing_struct(is_direct) -> F.Column:
-    # Ordering of listings for status: later date first, then direct before
-    # promotion, then later watch-period start.
-    return F.struct(F.col("date_inscription").alias("i"), F.lit(is_direct).cast("int").alias("direct"),
-                    F.col("date_surveillance").alias("s"))
+# A listing's rank for "the greatest visible listing" - later listing date,
+# then direct before promotion, then later watch-period start - packed into
+# one order-preserving bigint, so max() runs as a hash aggregate and a cheap
+# window function instead of comparing structs.  Days are counted from
+# 0001-01-01 (< 2^22 up to year 9999); a missing watch date packs as 0.
+_EPOCH = "0001-01-01"
+_S_BITS = 1 << 22
+
+
+def listing_code(i: F.Column, direct, s: F.Column) -> F.Column:
+    i_days = F.datediff(i, F.lit(_EPOCH).cast("date")).cast("bigint")
+    s_code = F.coalesce(F.datediff(s, F.lit(_EPOCH).cast("date")).cast("bigint") + 1, F.lit(0).cast("bigint"))
+    d = direct if isinstance(direct, F.Column) else F.lit(direct)
+    return F.when(i.isNotNull(), (i_days * 2 + d.cast("bigint")) * _S_BITS + s_code)
+
+
+def listing_date(code: F.Column) -> F.Column:
+    return F.date_add(F.lit(_EPOCH).cast("date"), F.floor(code / (_S_BITS * 2)).cast("int"))
+
+
+def listing_watch_date(code: F.Column) -> F.Column:
+    s_code = code % _S_BITS
+    return F.when(s_code > 0, F.date_add(F.lit(_EPOCH).cast("date"), (s_code - 1).cast("int")))
 
 
 def status_events(surveillances: DataFrame, directs: DataFrame, promos: DataFrame, keys=KEY,
@@ -126,27 +145,28 @@ def status_events(surveillances: DataFrame, directs: DataFrame, promos: DataFram
     last_surv (latest watch-period start visible from eff_date).  Promotions
     become visible ``promotion_lag`` days after their date.
     """
-    null_listing = F.lit(None).cast("struct<i:date,direct:int,s:date>")
+    null_listing = F.lit(None).cast("bigint")
+    no_date = F.lit(None).cast("date")
     ev = (surveillances.select(*keys, F.col("date_surveillance").alias("eff_date"),
                                null_listing.alias("best"), F.col("date_surveillance").alias("last_surv"))
           .unionByName(directs.select(*keys, F.col("date_inscription").alias("eff_date"),
-                                      F.struct(F.col("date_inscription").alias("i"), F.lit(1).alias("direct"),
-                                               F.lit(None).cast("date").alias("s")).alias("best"),
-                                      F.lit(None).cast("date").alias("last_surv")))
+                                      listing_code(F.col("date_inscription"), 1, no_date).alias("best"),
+                                      no_date.alias("last_surv")))
           .unionByName(promos.select(*keys, F.date_add("date_inscription", promotion_lag).alias("eff_date"),
-                                     F.struct(F.col("date_inscription").alias("i"), F.lit(0).alias("direct"),
-                                              F.col("date_surveillance").alias("s")).alias("best"),
-                                     F.lit(None).cast("date").alias("last_surv"))))
+                                     listing_code(F.col("date_inscription"), 0, F.col("date_surveillance"))
+                                     .alias("best"),
+                                     no_date.alias("last_surv"))))
     # Collapse repeats before any per-key window: at most one row per key and day.
     return ev.groupBy(*keys, "eff_date").agg(F.max("best").alias("best"), F.max("last_surv").alias("last_surv"))
 
 
 def _status_from(best: F.Column, last_surv: F.Column) -> list[F.Column]:
+    """Status columns from the best listing code and the latest watch date."""
     return [
         F.when(best.isNotNull(), F.lit(INSCRIT)).when(last_surv.isNotNull(), F.lit(SURVEILLANCE))
         .otherwise(F.lit(NON_INSCRIT)).alias("statut_ficp"),
-        F.when(best.isNotNull(), best["s"]).otherwise(last_surv).alias("date_surveillance"),
-        F.when(best.isNotNull(), best["i"]).alias("date_inscription"),
+        F.when(best.isNotNull(), listing_watch_date(best)).otherwise(last_surv).alias("date_surveillance"),
+        F.when(best.isNotNull(), listing_date(best)).alias("date_inscription"),
     ]
 
 
@@ -160,7 +180,7 @@ def status_at_dates(pairs: DataFrame, events: DataFrame, date_col: str = "date_c
     millions of times costs one row per day it was looked up.
     """
     asked = pairs.select(*keys, F.col(date_col).alias("eff_date"),
-                         F.lit(None).cast("struct<i:date,direct:int,s:date>").alias("best"),
+                         F.lit(None).cast("bigint").alias("best"),
                          F.lit(None).cast("date").alias("last_surv"), F.lit(1).alias("is_ask"))
     ev = events.select(*keys, "eff_date", "best", "last_surv", F.lit(0).alias("is_ask"))
     w = (Window.partitionBy(*keys).orderBy("eff_date", "is_ask")
@@ -195,9 +215,8 @@ def status_snapshot(key_set: DataFrame, surveillances: DataFrame, listings: Data
     """
     d = F.lit(day).cast("date")
     best = (listings.where(F.col("date_inscription") <= d)
-            .groupBy(*keys).agg(F.max(F.struct(F.col("date_inscription").alias("i"),
-                                               F.col("is_direct").cast("int").alias("direct"),
-                                               F.col("date_surveillance").alias("s"))).alias("best")))
+            .groupBy(*keys).agg(F.max(listing_code(F.col("date_inscription"), F.col("is_direct"),
+                                                   F.col("date_surveillance"))).alias("best")))
     last = (surveillances.where(F.col("date_surveillance") <= d)
             .groupBy(*keys).agg(F.max("date_surveillance").alias("last_surv")))
     return (key_set.join(best, keys, "left").join(last, keys, "left")
