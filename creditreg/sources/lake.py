@@ -122,7 +122,8 @@ def file_inventory(files: DataFrame) -> DataFrame:
                      F.md5("content").alias("md5"), (data_rows == 0).alias("is_empty"), "size_bytes")
 
 
-def list_lake_folder(spark: SparkSession, root_path: str, root_name: str | None = None) -> DataFrame:
+def list_lake_folder(spark: SparkSession, root_path: str, root_name: str | None = None,
+                     areas=AREAS) -> DataFrame:
     """File table of a lake folder: every file directly inside each area folder.
 
     Content comes from the ``binaryFile`` source; names that source skips
@@ -134,7 +135,7 @@ def list_lake_folder(spark: SparkSession, root_path: str, root_name: str | None
     base = jvm.org.apache.hadoop.fs.Path(root_path)
     fs = base.getFileSystem(conf)
     listed = []
-    for area in AREAS:
+    for area in areas:
         p = jvm.org.apache.hadoop.fs.Path(base, area)
         if not fs.exists(p):
             continue
@@ -148,7 +149,7 @@ def list_lake_folder(spark: SparkSession, root_path: str, root_name: str | None
     name = root_name or root_path
     listing = spark.createDataFrame(listed, "area string, file_name string, length bigint, path string")
     content = (spark.read.format("binaryFile").option("ignoreCorruptFiles", "false")
-               .load([f"{root_path.rstrip('/')}/{a}" for a in AREAS if any(x[0] == a for x in listed)])
+               .load([f"{root_path.rstrip('/')}/{a}" for a in areas if any(x[0] == a for x in listed)])
                .select("path", "content", F.col("modificationTime").alias("modified_at"))
                if listed else None)
     if content is None:
