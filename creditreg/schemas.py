@@ -1,6 +1,6 @@
 """Fixed schemas of the register: feed tables, lake tables and area layouts.
 
-Column order of the three areas is part of the published file contract and
+Column order of the three areas is part of the published file format and
 never inferred from data.
 """
 
