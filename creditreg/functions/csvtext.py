@@ -16,9 +16,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LINE_BREAK = r"\r\n|\r|\n"
-# One field per match: start of line or a comma, then a quoted field (possessive
-# quantifiers keep long values from recursing) or an unquoted run.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*)'
+# One field per match: a comma, then a quoted field (possessive quantifiers keep long
+# values from recursing) or an unquoted run.  Lines are searched with a comma put in
+# front, so that no match is empty: after an empty one the search skips a character.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def decode_text(content: Column) -> Column:
@@ -41,7 +42,7 @@ def text_lines(text: Column) -> Column:
 def raw_fields(line: Column) -> Column:
     """Fields of one CSV line, still quoted; a blank line has no fields."""
     return F.when(line == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1))
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1))
 
 
 def unquote(field: Column) -> Column:

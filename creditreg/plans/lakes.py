@@ -226,10 +226,8 @@ def consultation_replay_mismatches(spark, tables_dir):
 
 
 def lake_diff(spark, tables_dir, root_a: str | None = None, root_b: str | None = None):
-    """Files differing between two roots (default: the first two roots by name)."""
+    """Files differing between two roots (default: the first and last roots by name)."""
     if root_a is None or root_b is None:
-        # Two names from the lakes table, fetched with a bounded limit.
-        names = [r["root"] for r in read_table(spark, tables_dir, "lakes").select("root")
-                 .orderBy("root").limit(2).collect()]
-        root_a, root_b = root_a or names[0], root_b or names[-1]
+        names = read_table(spark, tables_dir, "lakes").agg(F.min("root").alias("a"), F.max("root").alias("b")).first()
+        root_a, root_b = root_a or names.a, root_b or names.b
     return RE.lake_diff(_files(spark, tables_dir), root_a, root_b)

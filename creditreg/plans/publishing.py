@@ -23,8 +23,12 @@ def publish_days(spark, tables_dir, root: str | None = None, start=DEFAULT_START
     """Publish backfill rows of start..end into a lake whose listing is the lake_files rows of ``root``.
 
     A day's file for an area exists when the listing has exactly
-    'YYYY-MM-DD.csv' in that area.  Files are written under ``lake_path``.
+    'YYYY-MM-DD.csv' in that area.  With ``lake_path`` the files already in that folder
+    count instead, and the new ones are written there.
     """
+    rows = backfill_rows(Feeds(spark, tables_dir), start, end)
+    if lake_path:
+        return W.publish_days(spark, rows, lake_path, start, end, overwrite)
     lakes = read_table(spark, tables_dir, "lakes")
     if root is None:
         # One name from the lakes table, fetched with a bounded limit.
@@ -36,6 +40,4 @@ def publish_days(spark, tables_dir, root: str | None = None, start=DEFAULT_START
                .groupBy("day").agg(F.count("*").alias("n")))
     # At most one row per day of the range.
     existing = {r["day"]: int(r["n"]) for r in listing.collect()}
-    rows = cut_lineage(backfill_rows(Feeds(spark, tables_dir), start, end))
-    target = lake_path or new_work_dir(spark, "publish")
-    return W.publish_days(spark, rows, target, start, end, overwrite, existing=existing)
+    return W.publish_days(spark, rows, new_work_dir(spark, "publish"), start, end, overwrite, existing=existing)

@@ -16,7 +16,7 @@ from creditreg.operators import analytics as A
 from creditreg.operators import lifecycle as L
 from creditreg.operators import traffic as TR
 from creditreg.rules import Rules
-from creditreg.session import cut_lineage
+from creditreg.session import cut_lineage, new_work_dir
 from creditreg.sources import intake as I
 from creditreg.sources.tables import read_table, rule_set
 
@@ -77,12 +77,16 @@ class Feeds:
 
 # ---- intake and feed quality -------------------------------------------------
 
-def incident_intake(spark, tables_dir):
-    return I.incident_intake(read_table(spark, tables_dir, "incidents"))
+def incident_intake(spark, tables_dir, table_path: str | None = None):
+    """Write the accepted and quarantined incidents as tables under ``table_path``; return both."""
+    return I.write_intake(I.incident_intake(read_table(spark, tables_dir, "incidents")),
+                          table_path or new_work_dir(spark, "incidents"))
 
 
-def request_intake(spark, tables_dir):
-    return I.request_intake(read_table(spark, tables_dir, "requests"))
+def request_intake(spark, tables_dir, table_path: str | None = None):
+    """Write the accepted and quarantined requests as tables under ``table_path``; return both."""
+    return I.write_intake(I.request_intake(read_table(spark, tables_dir, "requests")),
+                          table_path or new_work_dir(spark, "requests"))
 
 
 def key_format_violations(spark, tables_dir):
@@ -106,20 +110,13 @@ def client_schedule(spark, tables_dir, byte_order: str = "big"):
 
 
 def byte_order_differences(spark, tables_dir):
-    """Keys whose schedule differs between big- and little-endian digest reading.
-
-    Both schedules come from the same distinct key set (hash-partitioned on
-    the key), so joining them on the key reuses that partitioning; comparing
-    above the join keeps each digest computed once per row.
-    """
+    """Keys whose schedule differs between big- and little-endian digest reading."""
     feeds = Feeds(spark, tables_dir)
-    keys = feeds.keys()
     cols = ("payment_delay", "will_radiate", "radiation_delay")
-    big = L.client_schedule(keys, Rules(**{**feeds.rules.__dict__, "byte_order": "big"})).select(
-        "cle_bdf", *[F.col(c).alias(c + "_big") for c in cols])
-    little = L.client_schedule(keys, Rules(**{**feeds.rules.__dict__, "byte_order": "little"})).select(
-        "cle_bdf", *[F.col(c).alias(c + "_little") for c in cols])
-    both = big.join(little, "cle_bdf")
+    both = feeds.keys()
+    for order in ("big", "little"):
+        schedule = L.client_schedule(both, Rules(**{**feeds.rules.__dict__, "byte_order": order}))
+        both = schedule.drop("draw").withColumnsRenamed({c: f"{c}_{order}" for c in cols})
     diff = F.lit(False)
     for c in cols:
         diff = diff | (F.col(c + "_big") != F.col(c + "_little"))
@@ -275,7 +272,9 @@ def lookup_bursts(spark, tables_dir, threshold: int = 5):
 
 
 def approx_distinct_clients_by_day(spark, tables_dir):
-    return TR.approx_distinct_clients_by_day(Feeds(spark, tables_dir).requests)
+    # Resent copies cannot change a distinct count, so they stay in.
+    checked = I.request_checks(read_table(spark, tables_dir, "requests"))
+    return TR.approx_distinct_clients_by_day(checked.where(F.col("status") == I.ACCEPTED))
 
 
 def approx_lookup_quantiles(spark, tables_dir):

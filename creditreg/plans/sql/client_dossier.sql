@@ -1,7 +1,6 @@
 -- uses: register
 keys AS (SELECT DISTINCT cle_bdf FROM inc_acc),
-sv AS (SELECT cle_bdf, list_sort(list(DISTINCT s)) AS surveillances FROM surv WHERE s <= DATE '2025-06-30'
-       GROUP BY cle_bdf),
+sv AS (SELECT cle_bdf, list_sort(list(DISTINCT s)) AS surveillances FROM surv GROUP BY cle_bdf),
 li AS (SELECT cle_bdf, list_sort(list({'date_inscription': i, 'type_incident': type_incident})) AS inscriptions
        FROM listings WHERE i <= DATE '2025-06-30' GROUP BY cle_bdf),
 ra AS (SELECT cle_bdf, list_sort(list(r)) AS radiations FROM rads WHERE r <= DATE '2025-06-30' GROUP BY cle_bdf),

@@ -8,10 +8,11 @@ rows from quarantined ones with the first failing check as the reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditreg.functions import keys as K
+from creditreg.session import cut_lineage
 
 FEED_COLUMNS = {
     "incidents": ["incident_id", "cle_bdf", "date_incident", "type_incident", "received_at"],
@@ -20,6 +21,7 @@ FEED_COLUMNS = {
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
+TABLE_OF_STATUS = {ACCEPTED: "accepted", REJECTED: "quarantine"}
 
 
 def incident_checks(df: DataFrame) -> DataFrame:
@@ -100,12 +102,29 @@ def accepted_request_days(requests: DataFrame) -> DataFrame:
             .where(F.col("status") == ACCEPTED).select("cle_bdf", "date_consultation").distinct())
 
 
-def write_intake(intake: DataFrame, accepted_path: str, quarantine_path: str) -> None:
-    """Write accepted rows and quarantined rows (with reasons) as Parquet tables.
+def write_intake(intake: DataFrame, path: str) -> DataFrame:
+    """Write accepted and quarantined rows as the tables ``path/accepted`` and ``path/quarantine``.
 
-    Overwrite mode makes a rerun produce the same tables.
+    Overwrite mode makes a rerun produce the same tables.  Returns the rows of both.
     """
-    intake.where(F.col("status") == ACCEPTED).drop("status", "reason") \
-        .write.mode("overwrite").parquet(accepted_path)
-    intake.where(F.col("status") == REJECTED) \
-        .write.mode("overwrite").parquet(quarantine_path)
+    intake = cut_lineage(intake)
+    for status, table in TABLE_OF_STATUS.items():
+        intake.where(F.col("status") == status).write.mode("overwrite").parquet(f"{path}/{table}")
+    return intake_tables(intake.sparkSession, path)
+
+
+def intake_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Accepted and quarantined rows of the intake tables under ``path``."""
+    accepted, quarantine = (spark.read.parquet(f"{path}/{table}") for table in TABLE_OF_STATUS.values())
+    return accepted.unionByName(quarantine)
+
+
+def merge_intake(path: str, intake: DataFrame, key: str) -> None:
+    """Add the rows whose ``key`` neither table under ``path`` holds yet.
+
+    New rows become new files; existing ones are not rewritten.  Repeating a merge adds nothing.
+    """
+    known = intake_tables(intake.sparkSession, path).select(key)
+    new = cut_lineage(intake.join(known, key, "left_anti"))
+    for status, table in TABLE_OF_STATUS.items():
+        new.where(F.col("status") == status).write.mode("append").parquet(f"{path}/{table}")

@@ -1,6 +1,9 @@
 """Feed intake on hand-made odd rows: repairs, rejections and resent copies."""
 
 import datetime as dt
+import os
+
+from pyspark.sql import functions as F
 
 from creditreg.operators import traffic as TR
 from creditreg.sources import intake as I
@@ -51,3 +54,24 @@ def test_key_format_violations(spark):
     out = {(r.source, r.id): r.fixable for r in TR.key_format_violations(inc, req).collect()}
     assert out[("incidents", 2)] is True and out[("incidents", 4)] is False and out[("incidents", 7)] is False
     assert out[("requests", 1)] is True and ("requests", 2) not in out and ("incidents", 1) not in out
+
+
+def test_intake_tables_and_repeated_merge(spark, small_dir, work_dir):
+    from creditreg.plans import daily, register
+    merged = daily.incident_upsert(spark, small_dir, table_path=work_dir)
+    whole = register.incident_intake(spark, small_dir)
+    assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
+    before = {f for _, _, names in os.walk(work_dir) for f in names if f.endswith(".parquet")}
+    I.merge_intake(work_dir, I.incident_intake(spark.read.parquet(f"{small_dir}/incidents.parquet")), "incident_id")
+    again = I.intake_tables(spark, work_dir)
+    assert again.count() == whole.count()
+    assert before <= {f for _, _, names in os.walk(work_dir) for f in names}
+    assert spark.read.parquet(f"{work_dir}/quarantine").where("reason is null").count() == 0
+
+
+def test_csv_fields_with_an_empty_first_field(spark):
+    from creditreg.functions.csvtext import csv_fields
+    lines = [",a,b,c,", ",,,,", '"",a,b,c,d', "a", ""]
+    rows = spark.createDataFrame([(k, x) for k, x in enumerate(lines)], "k int, line string")
+    got = [r.f for r in rows.select("k", csv_fields(F.col("line")).alias("f")).orderBy("k").collect()]
+    assert got == [["", "a", "b", "c", ""], [""] * 5, ["", "a", "b", "c", "d"], ["a"], []]
