@@ -64,8 +64,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans = F.col("personal_data")
     return found.select(
         "doc_id",
-        *(F.size(F.filter(spans, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in base),
-        F.sha2(personal_data.span_list(F.filter(spans, lambda s: s.kind.isin(base))), 256).alias("base_sha256"),
+        *(F.size(personal_data.of_kinds(spans, [kind])).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(personal_data.span_list(personal_data.of_kinds(spans, base)), 256).alias("base_sha256"),
         personal_data.span_list(spans).alias("spans"))
 
 

@@ -106,6 +106,11 @@ def find_personal_data(docs: DataFrame, near: int = 40) -> DataFrame:
     return docs.withColumn("personal_data", F.array_sort(F.concat(*(_spans(text, k, near) for k in KINDS))))
 
 
+def of_kinds(spans: Column, kinds: list[str]) -> Column:
+    """The spans of the named kinds, in the same order."""
+    return F.filter(spans, lambda s: s.kind.isin(kinds))
+
+
 def span_list(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
