@@ -143,7 +143,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, max_unlabe
                                                               for v in _views(block))], ["quality", "text", "page"])
 
     sample = (_with_page_columns(docs).select("doc_id", "text", *PAGE_COLUMNS)
-              .join(picked, "doc_id").drop("doc_id")
+              .join(F.broadcast(picked), "doc_id").drop("doc_id")  # at most max_labelled + max_unlabelled ids
               .mapInArrow(run, "quality int, text array<double>, page array<double>")).collect()
     labelled = [r for r in sample if r.quality is not None]
     other = [r for r in sample if r.quality is None]

@@ -109,12 +109,13 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, max_chars: int
     """Train on a bounded sample: at most ``max_docs`` labelled documents, half of each class if there
     are enough, none over ``max_chars`` characters.  ``labels`` has ``doc_id`` and ``toxic`` (0 or 1;
     rows with anything else are ignored)."""
-    usable = docs.select("doc_id", "text").where(F.char_length("text").between(1, max_chars)).join(
+    usable = docs.select("doc_id").where(F.char_length("text").between(1, max_chars)).join(
         labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id")
-    picked = []
-    for label in (0, 1):
-        picked += (usable.where(F.col("toxic") == label)
-                   .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs // 2).collect())
+    clean, bad = (usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs // 2)
+                  for label in (0, 1))
+    # Only ids are sorted; the sample, at most max_docs rows, then goes to where the texts are.
+    picked = docs.select("doc_id", "text").where(F.char_length("text").between(1, max_chars)).join(
+        F.broadcast(clean.union(bad)), "doc_id").collect()
     return train([r.text for r in picked], [r.toxic for r in picked])
 
 
