@@ -48,9 +48,10 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 2, min_chars: int = 1, keep_fi
     # while the occurrences within one document stay together, sorted by position.
     first = F.row_number().over(W.partitionBy(*document).orderBy("pos")) == 1
     ranged = stored(lines.repartitionByRange(*document).withColumn("first", first))
-    repeated = (ranged.where("first").groupBy("h1", "h2")
-                .agg(F.count("*").alias("n_docs"), F.min(F.struct("doc_id", "text_hash", "pos")).alias("earliest"))
-                .where(F.col("n_docs") >= min_docs))
+    # Written out, so that Spark knows its size and can split the most common lines in the join.
+    repeated = stored(ranged.where("first").groupBy("h1", "h2")
+                      .agg(F.count("*").alias("n_docs"), F.min(F.struct("doc_id", "text_hash", "pos")).alias("earliest"))
+                      .where(F.col("n_docs") >= min_docs))
     dropped = ranged.join(repeated, ["h1", "h2"])
     if keep_first:
         dropped = dropped.where(~F.struct("doc_id", "text_hash", "pos").eqNullSafe(F.col("earliest")))
