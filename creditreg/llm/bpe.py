@@ -28,6 +28,7 @@ from creditreg.llm.words import row_blocks
 
 CACHED_PIECES = 400_000
 LONG_PIECE = 200
+BLOCK_BYTES = 1 << 20  # text encoded at once; the arrays over its characters take some 50 times as much
 NO_PAIR = 1 << 40
 
 # Character classes.
@@ -250,7 +251,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     kept = [f for f in docs.schema if f.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches):
+        for block in row_blocks(batches, block_bytes=BLOCK_BYTES):
             ids, offsets, begins = encode_texts(block.column("text").to_pylist(), shared.value)
             lists = [pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(v, pa.int32()))
                      for v in (ids, offsets)]
