@@ -21,8 +21,3 @@ def file_name_date(file_name: Column) -> Column:
 def row_date(text: Column) -> Column:
     """Parse a row value written year-month-day with 1- or 2-digit month and day."""
     return F.try_to_date(text, "yyyy-M-d")
-
-
-def day_name(d: Column) -> Column:
-    """The file name of a day: 'YYYY-MM-DD.csv'."""
-    return F.concat(F.date_format(d, "yyyy-MM-dd"), F.lit(".csv"))

@@ -42,33 +42,3 @@ def hex_mod(hex_digest: Column, modulus: Column | int) -> Column:
         chunk = F.conv(F.substring(hex_digest, 1 + 8 * i, 8), 16, 10).cast("bigint")
         r = (r * F.lit(1 << 32) + chunk) % m
     return r
-
-
-def key_hash_mod(key: Column, prefix: str, modulus: Column | int,
-                 byte_order: Column | str = "big") -> Column:
-    return hex_mod(digest_hex(F.concat(F.lit(prefix), key), byte_order), modulus)
-
-
-def _as_col(v) -> Column:
-    return v if isinstance(v, Column) else F.lit(v)
-
-
-def payment_delay(key: Column, delay_min=31, delay_max=37, byte_order="big") -> Column:
-    """Days from a watch-period start to the listing it leads to."""
-    lo, hi = _as_col(delay_min), _as_col(delay_max)
-    return (lo + key_hash_mod(key, PAYMENT_PREFIX, hi - lo + 1, byte_order)).cast("int")
-
-
-def radiation_draw(key: Column, byte_order="big") -> Column:
-    """The key's draw in 0..9999 deciding whether its listings are removed."""
-    return key_hash_mod(key, RADIATION_DRAW_PREFIX, DRAW_MODULUS, byte_order).cast("int")
-
-
-def will_radiate(key: Column, share=0.70, byte_order="big") -> Column:
-    return (radiation_draw(key, byte_order) / F.lit(float(DRAW_MODULUS))) < _as_col(share)
-
-
-def radiation_delay(key: Column, delay_min=18, delay_max=24, byte_order="big") -> Column:
-    """Days from a listing to its removal, when the key radiates."""
-    lo, hi = _as_col(delay_min), _as_col(delay_max)
-    return (lo + key_hash_mod(key, RADIATION_DELAY_PREFIX, hi - lo + 1, byte_order)).cast("int")

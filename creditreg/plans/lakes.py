@@ -186,9 +186,10 @@ def daily_summary(spark, tables_dir):
 
 
 def daily_mix(spark, tables_dir):
-    return LM.daily_mix(file_inventory(spark, tables_dir), _rows(spark, tables_dir, "inscription"),
-                        _rows(spark, tables_dir, "consultation"),
-                        HI.key_sightings(_records(spark, tables_dir)), lake_rules(spark, tables_dir))
+    records = cut_lineage(_records(spark, tables_dir))
+    return LM.daily_mix(file_inventory(spark, tables_dir), LK.typed_rows_from_records(records, "inscription"),
+                        LK.typed_rows_from_records(records, "consultation"),
+                        HI.key_sightings(records), lake_rules(spark, tables_dir))
 
 
 # ---- lifecycle on lakes ------------------------------------------------------------------
@@ -206,7 +207,7 @@ def due_radiations(spark, tables_dir, day=DEFAULT_DAY):
 def _expected(spark, tables_dir):
     files = _files(spark, tables_dir)
     inv = LK.file_inventory(files)
-    ins = LK.load_area_rows(files, "inscription")
+    ins = cut_lineage(LK.load_area_rows(files, "inscription"))
     return RE.expected_events(ins, lake_rules(spark, tables_dir), RE.lake_span(inv)), inv, ins, files
 
 
@@ -221,7 +222,7 @@ def missed_due_events(spark, tables_dir):
 
 
 def consultation_replay_mismatches(spark, tables_dir):
-    return RE.consultation_replay_mismatches(_rows(spark, tables_dir, "inscription"),
+    return RE.consultation_replay_mismatches(cut_lineage(_rows(spark, tables_dir, "inscription")),
                                              _rows(spark, tables_dir, "consultation"))
 
 

@@ -32,17 +32,6 @@ REGISTER_ROW_COLUMNS = [
     "date_surveillance", "date_inscription", "date_radiation",
 ]
 
-REGISTER_ROW_SCHEMA = T.StructType([
-    T.StructField("area", T.StringType()),
-    T.StructField("cle_bdf", T.StringType()),
-    T.StructField("statut_ficp", T.StringType()),
-    T.StructField("type_incident", T.StringType()),
-    T.StructField("date_consultation", T.DateType()),
-    T.StructField("date_surveillance", T.DateType()),
-    T.StructField("date_inscription", T.DateType()),
-    T.StructField("date_radiation", T.DateType()),
-])
-
 LAKE_ROW_COLUMNS = [
     "root", "file_name", "file_date", "cle_bdf", "statut_ficp", "type_incident",
     "date_consultation", "date_surveillance", "date_inscription", "date_radiation",
