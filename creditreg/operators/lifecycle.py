@@ -40,11 +40,11 @@ def client_schedule(keys: DataFrame, rules) -> DataFrame:
         *keys.columns, "payment_delay", "draw", "will_radiate", "radiation_delay")
 
 
-def open_cases(accepted: DataFrame) -> DataFrame:
+def open_cases(accepted: DataFrame, keys=KEY) -> DataFrame:
     """Accepted incidents -> inscription-area rows (one per incident, repeats kept)."""
     pay = F.col("type_incident") == PAIEMENT
     return accepted.select(
-        "incident_id", "cle_bdf",
+        "incident_id", *keys,
         F.when(pay, F.lit(SURVEILLANCE)).otherwise(F.lit(INSCRIT)).alias("statut_ficp"),
         "type_incident",
         F.when(pay, F.col("date_incident")).cast("date").alias("date_surveillance"),

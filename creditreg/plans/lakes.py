@@ -40,6 +40,12 @@ def file_inventory(spark, tables_dir):
     return LK.file_inventory(_files(spark, tables_dir))
 
 
+def lake_catalog(spark, tables_dir):
+    """Each lake's columns for a data catalogue: how full, varied and valid they are, and their range."""
+    files = _files(spark, tables_dir)
+    return LM.lake_catalog(LK.file_inventory(files), LK.file_records(files), read_table(spark, tables_dir, "area_columns"))
+
+
 # ---- audit -----------------------------------------------------------------------
 
 def missing_areas(spark, tables_dir):

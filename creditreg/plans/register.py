@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditreg.operators import analytics as A
+from creditreg.operators import feed_quality as FQ
 from creditreg.operators import lifecycle as L
+from creditreg.operators import revisions as RV
 from creditreg.operators import traffic as TR
 from creditreg.rules import Rules
 from creditreg.session import cut_lineage, new_work_dir
@@ -102,6 +104,17 @@ def late_incident_report(spark, tables_dir):
     return TR.late_incident_report(I.accepted_incidents(read_table(spark, tables_dir, "incidents")))
 
 
+def declarant_report(spark, tables_dir):
+    """What each declaring institution sent, and how much of it was rejected, late or sent twice."""
+    return FQ.declarant_report(read_table(spark, tables_dir, "incidents"))
+
+
+def quarantine_key_matches(spark, tables_dir):
+    """The client probably meant by each feed row that was rejected for its key."""
+    return FQ.quarantine_key_matches(read_table(spark, tables_dir, "incidents"),
+                                     read_table(spark, tables_dir, "requests"))
+
+
 # ---- schedule ------------------------------------------------------------------
 
 def client_schedule(spark, tables_dir, byte_order: str = "big"):
@@ -251,6 +264,12 @@ def stale_listing_answers(spark, tables_dir):
         "request_id", "cle_bdf", "date_consultation", "date_inscription", "date_radiation")
 
 
+def revised_answers(spark, tables_dir):
+    """Lookups whose answer has changed since it was given, with both answers."""
+    feeds = Feeds(spark, tables_dir)
+    return RV.revised_answers(feeds.requests, feeds.incidents, feeds.rules, feeds.request_days())
+
+
 def client_dossier(spark, tables_dir, end=DEFAULT_END):
     feeds = Feeds(spark, tables_dir)
     return A.client_dossier(feeds.register(end=end), feeds.incidents, feeds.requests, end)
