@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from creditreg.llm.columns import ascii_lower
+from creditreg.llm.columns import ascii_lower, unused_prefix
 from creditreg.llm.components import stored
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -70,16 +70,18 @@ def drop_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     that loses nothing is returned as it was (null stays null), one that loses every line
     becomes empty.  Input columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
-    marks = bitmaps.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("keep").alias("_keep"),
-                           F.col("n_dropped").alias("_dropped")).hint("shuffle_hash")
-    same = F.xxhash64(docs.text).eqNullSafe(F.col("_hash")) & docs.doc_id.eqNullSafe(F.col("_id"))
-    blocks = F.expr("transform(sequence(0, array_max(map_keys(_keep))), b -> coalesce(_keep[b], -1L))")
-    kept = F.expr(f"""filter(_lines, (line, i) ->
-        shiftrightunsigned(coalesce(get(_blocks, cast(i div {WORD_BITS} as int)), -1L), i % {WORD_BITS}) & 1L = 1L)""")
+    own = unused_prefix(docs.columns)
+    doc, digest, keep, dropped, lines, blocks = (own + c for c in ("id", "hash", "keep", "dropped", "lines", "blocks"))
+    marks = bitmaps.select(F.col("doc_id").alias(doc), F.col("text_hash").alias(digest), F.col("keep").alias(keep),
+                           F.col("n_dropped").alias(dropped)).hint("shuffle_hash")
+    same = F.xxhash64(docs.text).eqNullSafe(F.col(digest)) & docs.doc_id.eqNullSafe(F.col(doc))
+    all_blocks = F.expr(f"transform(sequence(0, array_max(map_keys({keep}))), b -> coalesce({keep}[b], -1L))")
+    kept = F.expr(f"""filter({lines}, (line, i) ->
+        shiftrightunsigned(coalesce(get({blocks}, cast(i div {WORD_BITS} as int)), -1L), i % {WORD_BITS}) & 1L = 1L)""")
     return (docs.join(marks, same, "left")
-            .withColumn("_lines", text_lines(F.col("text")))
-            .withColumn("_blocks", blocks)
-            .withColumn("text", F.when(F.col("_keep").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-            .withColumn("n_lines", F.size("_lines").cast("long"))
-            .withColumn("n_dropped", F.coalesce("_dropped", F.lit(0)).cast("long"))
-            .drop("_id", "_hash", "_keep", "_dropped", "_lines", "_blocks"))
+            .withColumn(lines, text_lines(F.col("text")))
+            .withColumn(blocks, all_blocks)
+            .withColumn("text", F.when(F.col(keep).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+            .withColumn("n_lines", F.size(lines).cast("long"))
+            .withColumn("n_dropped", F.coalesce(dropped, F.lit(0)).cast("long"))
+            .drop(doc, digest, keep, dropped, lines, blocks))

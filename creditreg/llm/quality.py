@@ -125,11 +125,18 @@ def _views(block: pa.RecordBatch) -> list[np.ndarray]:
     return [np.array([text_view(t) for t in texts]), np.array([page_view(*p) for p in zip(source, lang, texts)])]
 
 
+def undecided() -> QualityModel:
+    """A model that knows nothing: every score is 0.5."""
+    even = lambda size: Logistic(np.zeros(size), 0.0)
+    return QualityModel([even(len(text_view(None))), even(len(page_view(None, None, None)))], [even(1), even(1)], even(2))
+
+
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, max_unlabelled: int = 6000) -> QualityModel:
     """Co-train on a bounded sample of ``docs``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; anything else is ignored).  At most
     ``max_labelled`` labelled and ``max_unlabelled`` other documents are read, picked by a hash of the id.
+    Without any labelled document the model gives every document a score of 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("quality"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
@@ -148,7 +155,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, max_unlabe
     labelled = [r for r in sample if r.quality is not None]
     other = [r for r in sample if r.quality is None]
     if not labelled:
-        raise ValueError("no labelled documents to learn from")
+        return undecided()
     stack = lambda rows, like: np.array(rows) if rows else np.zeros((0, len(like)))
     return co_train([np.array([r[k] for r in labelled]) for k in ("text", "page")],
                     np.array([r.quality for r in labelled], float),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditreg.llm.columns import ascii_lower
+from creditreg.llm.columns import ascii_lower, unused_prefix
 from creditreg.llm.components import stored
 
 HASHES = 4
@@ -125,17 +125,18 @@ def filter_urls(pages: DataFrame, rules: list[Rule], blocked_hosts: Column) -> D
     replacing columns of these names.  A null or malformed URL has no host and is allowed.
     """
     pages = pages.drop("host", "path", "rule", "verdict")
+    keys = unused_prefix(pages.columns) + "keys"
     host, path = url_parts(F.col("url"))
     judged = pages.withColumns({"host": host, "path": path}).withColumn(
-        "_keys", _rule_keys(F.col("host"), F.col("path"), rules) if rules else F.array().cast("array<string>"))
-    asked = judged.select(F.explode("_keys").alias("key"))
+        keys, _rule_keys(F.col("host"), F.col("path"), rules) if rules else F.array().cast("array<string>"))
+    asked = judged.select(F.explode(keys).alias("key"))
     members = {v: build_cascade(asked, F.col("key").isin([r.key for r in rules if r.verdict == v]))
                for v in ("block", "allow")}
     hosts = build_cascade(judged.select("host", F.col("host").alias("key")), blocked_hosts)
-    fitting = F.filter("_keys", lambda k: members["block"].has(k) | members["allow"].has(k))
+    fitting = F.filter(keys, lambda k: members["block"].has(k) | members["allow"].has(k))
     longest = F.reduce(fitting, F.lit(None).cast("string"), lambda best, k: F.when(
         best.isNull() | (F.char_length(k) > F.char_length(best)), k).otherwise(best))
     return (judged.withColumn("rule", longest)
             .withColumn("verdict", F.when(F.col("rule").isNull(), hosts.has(F.col("host")))
                         .otherwise(members["block"].has(F.col("rule"))))
-            .withColumn("verdict", F.when(F.col("verdict"), "block").otherwise("allow")).drop("_keys"))
+            .withColumn("verdict", F.when(F.col("verdict"), "block").otherwise("allow")).drop(keys))

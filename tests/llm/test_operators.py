@@ -131,8 +131,8 @@ def test_url_filter_and_cascade(spark):
     assert keys.where(cascade.has(F.col("key")) != (F.col("key").cast("int") % 3 == 0)).count() == 0
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "a.net", "/en/")]
     urls = ["http://x.A.net/en/1?q", "http://a.net/de/", "ftp://spam.org", "a.net/", None, "http://xa.net/en/", "://b.net?/en/"]
-    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    got = [tuple(r)[2:] for r in url_filter.filter_urls(pages, rules, F.col("host") == "spam.org").orderBy("page_id").collect()]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("_keys", F.lit(1))
+    got = [tuple(r)[3:] for r in url_filter.filter_urls(pages, rules, F.col("host") == "spam.org").orderBy("page_id").collect()]
     assert got == [("x.a.net", "/en/1", "a.net/en/", "allow"), ("a.net", "/de/", "net/", "block"),
                    ("spam.org", "", None, "block"), ("", "", None, "allow"), ("", "", None, "allow"),
                    ("xa.net", "/en/", "net/", "block"), ("b.net", "", None, "allow")]
