@@ -3,6 +3,9 @@
 Words that occur once in both the template and a stretch of text anchor the alignment; the
 longest increasing run of anchors is kept, and the gaps between them are aligned the same
 way, where more words are unique.  The share of template words aligned is the coverage.
+
+Licenses share most of their wording, so coverage alone cannot tell them apart.  The words that
+name a license, its version and its conditions must stand in the text without a gap or a change.
 """
 
 from __future__ import annotations
@@ -42,6 +45,19 @@ TEMPLATES = {
         that the following conditions are met:""",
     "Reserved": "All rights reserved.",
 }
+# The phrases of each template, in order, that tell its license from others.
+IDENTITY = {
+    "Apache-2.0 notice": ("Apache License, Version 2.0",),
+    "Apache-2.0 header": ("Apache License, Version 2.0",),
+    "MIT notice": ("MIT License",),
+    "MIT": ("Permission is hereby granted, free of charge", "this permission notice shall be included"),
+    "GPL-3.0 notice": ("GNU General Public License, version 3",),
+    "GPL-3.0 header": ("GNU General Public License", "version 3 of the License"),
+    "CC-BY-NC-4.0 notice": ("CC BY-NC 4.0",),
+    "CC-BY-4.0 notice": ("CC BY 4.0",),
+    "BSD": ("Redistribution and use in source and binary forms",),
+    "Reserved": ("All rights reserved",),
+}
 
 
 def increasing_run(values: list[int]) -> list[int]:
@@ -102,16 +118,64 @@ def _stretches(text: list[bytes], vocabulary: frozenset[bytes], size: int) -> It
         yield start, last + 1
 
 
-def find_licenses(text: str | None, templates: dict[str, list[bytes]], coverage: float) -> list[tuple[str, float, int, int]]:
-    """Name, coverage, first word and end word of every copy of a template in ``text``."""
+def _places(phrase: list[bytes], joined: bytes) -> Iterator[int]:
+    """Word positions of ``phrase`` in a text whose words are joined, and enclosed, by single spaces."""
+    sought = b" " + b" ".join(phrase) + b" "
+    at = word = 0
+    while (found := joined.find(sought, at)) >= 0:
+        word += joined.count(b" ", at, found)
+        yield word
+        at, word = found + 1, word + 1
+
+
+def _identified(template: list[bytes], phrases: list[list[bytes]], document: list[bytes], joined: bytes,
+                coverage: float) -> Iterator[tuple[float, int, int]]:
+    """Coverage, first word and end word of the copies of ``template`` that hold all its ``phrases`` unchanged.
+
+    The first phrase fixes where a copy is; the words before and after it are aligned from there outwards.
+    """
+    marks, at = [], 0
+    for phrase in phrases:
+        at = next(k for k in range(at, len(template)) if template[k:k + len(phrase)] == phrase)
+        marks.append(range(at, at + len(phrase)))
+        at += len(phrase)
+    head, tail = marks[0].start, marks[0].stop
+    done = 0
+    for place in _places(phrases[0], joined):
+        if place < done:
+            continue
+        after = place + len(phrases[0])
+        before = align(template[:head][::-1], document[max(done, place - 2 * head):place][::-1])
+        behind = align(template[tail:], document[after:after + 2 * (len(template) - tail)])
+        aligned = len(before) + len(phrases[0]) + len(behind)
+        where = {tail + p: after + q for p, q in behind}
+        if aligned >= coverage * len(template) and all(
+                where.get(k) == where.get(mark.start, -len(template)) + k - mark.start for mark in marks[1:] for k in mark):
+            done = after + (behind[-1][1] + 1 if behind else 0)
+            yield aligned / len(template), place - (before[-1][1] + 1 if before else 0), done
+
+
+def find_licenses(text: str | None, templates: dict[str, list[bytes]], coverage: float,
+                  identity: dict[str, list[list[bytes]]] | None = None) -> list[tuple[str, float, int, int]]:
+    """Name, coverage, first word and end word of every copy of a template in ``text``.
+
+    Templates named in ``identity`` are only found where those phrases stand unchanged.
+    """
     found = []
     document = words(text)
     present = set(document)
+    joined = b" " + b" ".join(document) + b" "
     for name, template in templates.items():
-        vocabulary = frozenset(template)
+        phrases = (identity or {}).get(name)
+        if phrases and not all(w in present for phrase in phrases for w in phrase):
+            continue
         # Coverage cannot reach the threshold when too many of the template's words are absent.
         if sum(w in present for w in template) < coverage * len(template):
             continue
+        if phrases:
+            found += [(name, *match) for match in _identified(template, phrases, document, joined, coverage)]
+            continue
+        vocabulary = frozenset(template)
         for start, end in _stretches(document, vocabulary, len(template)):
             # Copies may follow one another: after each found copy, the rest of the stretch is aligned.
             while end - start >= coverage * len(template):
@@ -133,13 +197,20 @@ def find_licenses(text: str | None, templates: dict[str, list[bytes]], coverage:
     return sorted(best, key=lambda m: m[2])
 
 
-def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, coverage: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, coverage: float = 0.8,
+                  identity: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Add ``licenses`` to ``docs``: the templates of which at least ``coverage`` is found, in text order.
 
     Each entry has ``name``, ``coverage`` (share of the template's words aligned), ``first_word`` and
     ``end_word`` (exclusive).  Words are compared with A-Z lower-cased and punctuation ignored.  Null and
     empty texts have none.  An input column named ``licenses`` is replaced.
+
+    ``identity`` has, by template name, the phrases of the template that must be in the text unchanged.
+    It defaults to ``IDENTITY`` for the built-in templates and to nothing for others.
     """
+    if identity is None:
+        identity = IDENTITY if templates is None else {}
+    phrases = {name: [words(phrase) for phrase in each] for name, each in identity.items()}
     split = {name: words(text) for name, text in (TEMPLATES if templates is None else templates).items()}
     split = {name: template for name, template in split.items() if template}
     docs = docs.drop("licenses")
@@ -147,7 +218,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, cove
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches):
-            found = [[dict(zip(entry.names, m)) for m in find_licenses(t, split, coverage)]
+            found = [[dict(zip(entry.names, m)) for m in find_licenses(t, split, coverage, phrases)]
                      for t in block.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*block.columns, pa.array(found, pa.list_(entry))],
                                              [*block.schema.names, "licenses"])

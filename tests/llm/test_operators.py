@@ -181,6 +181,16 @@ def test_licenses(spark):
     assert got[2] == got[3] == got[4] == [] and [x.name for x in got[5]] == ["CC-BY-NC-4.0 notice"]
 
 
+def test_notices_of_other_licenses_are_not_mistaken(spark):
+    notices = ["Released under the {} License.", "This work is licensed under the GNU {}General Public License, version {}.",
+               "Licensed under CC {} 4.0."]
+    other = [notices[0].format("Zlib"), notices[1].format("", 1), notices[1].format("Other ", 3), notices[2].format("BY-XX")]
+    texts = [*other, " ".join(other), f"{other[0]} Released under the MIT License. {other[3]} Licensed under CC BY 4.0."]
+    got = {r.doc_id: r.licenses for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    assert all(got[i] == [] for i in range(5))
+    assert [(x.name, x.first_word, x.end_word) for x in got[5]] == [("MIT notice", 5, 10), ("CC-BY-4.0 notice", 17, 23)]
+
+
 def test_bpe_equals_the_library_and_decodes(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     vocabulary = bpe.read_vocabulary(path)
