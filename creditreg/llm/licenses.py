@@ -6,13 +6,19 @@ way, where more words are unique.  The share of template words aligned is the co
 
 Licenses share most of their wording, so coverage alone cannot tell them apart.  The words that
 name a license, its version and its conditions must stand in the text without a gap or a change.
+
+Known in full are Apache-2.0, MIT, ISC, BSD with 2, 3 and 4 clauses, GPL-2.0 and -3.0, LGPL-2.1 and
+-3.0, AGPL-3.0, MPL-2.0, CC0-1.0, the Unlicense and the six CC BY licenses 4.0; for most of them,
+usual notices that only name the license are known too.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +35,7 @@ TEMPLATES = {
         KIND, either express or implied. See the License for the specific language governing permissions and
         limitations under the License.""",
     "MIT notice": "Released under the MIT License.",
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    "MIT opening": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including without
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
         Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
@@ -41,7 +47,7 @@ TEMPLATES = {
         (at your option) any later version.""",
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
     "CC-BY-4.0 notice": "Licensed under CC BY 4.0.",
-    "BSD": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    "BSD opening": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
         that the following conditions are met:""",
     "Reserved": "All rights reserved.",
 }
@@ -50,16 +56,90 @@ IDENTITY = {
     "Apache-2.0 notice": ("Apache License, Version 2.0",),
     "Apache-2.0 header": ("Apache License, Version 2.0",),
     "MIT notice": ("MIT License",),
-    "MIT": ("Permission is hereby granted, free of charge", "this permission notice shall be included"),
+    "MIT opening": ("Permission is hereby granted, free of charge", "this permission notice shall be included"),
     "GPL-3.0 notice": ("GNU General Public License, version 3",),
     "GPL-3.0 header": ("GNU General Public License", "version 3 of the License"),
     "CC-BY-NC-4.0 notice": ("CC BY-NC 4.0",),
     "CC-BY-4.0 notice": ("CC BY 4.0",),
-    "BSD": ("Redistribution and use in source and binary forms",),
+    "BSD opening": ("Redistribution and use in source and binary forms",),
     "Reserved": ("All rights reserved",),
 }
 
 
+def _add(name: str, text: str, *phrases: str) -> None:
+    TEMPLATES[name] = text
+    IDENTITY[name] = phrases
+
+
+def _add_notices() -> None:
+    for name, title in {"ISC": "ISC", "BSD": "BSD", "BSD-2-Clause": "BSD 2-Clause", "BSD-3-Clause": "BSD 3-Clause"}.items():
+        _add(f"{name} notice", f"Released under the {title} License.", f"{title} License")
+    for terms in ("BY-SA", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        _add(f"CC-{terms}-4.0 notice", f"Licensed under CC {terms} 4.0.", f"CC {terms} 4.0")
+    _add("CC0-1.0 notice", "Licensed under CC0 1.0.", "CC0 1.0")
+    _add("MPL-2.0 notice", "Licensed under the Mozilla Public License, Version 2.0.", "Mozilla Public License, Version 2.0")
+    _add("MPL-2.0 header", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+        the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+         "Mozilla Public License, v. 2.0")
+    header = TEMPLATES["GPL-3.0 header"]
+    for name, kind, version in (("GPL-2.0", "", "2"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"),
+                                ("AGPL-3.0", "Affero ", "3")):
+        title = f"GNU {kind}General Public License"
+        _add(f"{name} notice", f"This work is licensed under the {title}, version {version}.", f"{title}, version {version}")
+        _add(f"{name} header", re.sub(r"GNU\s+General Public License", title, header).replace("version 3", f"version {version}"),
+             title, f"version {version} of the License")
+
+
+def _add_full_texts() -> None:
+    def text(name: str) -> str:
+        return files("creditreg.llm").joinpath("license_texts", f"{name}.txt").read_text("utf-8")
+
+    for name, *phrases in (
+            ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+            ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+            ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+            ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+            ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+            ("MPL-2.0", "Mozilla Public License Version 2.0"),
+            ("CC0-1.0", "CC0 1.0 Universal"),
+            ("Unlicense", "This is free and unencumbered software released into the public domain")):
+        _add(name, text(name), *phrases)
+
+    # Texts that start with an owner's name or a title of their own are known from their first sentence on.
+    grant = "Permission is hereby granted, free of charge"
+    _add("MIT", grant + text("MIT").split(grant)[1], grant, "this permission notice shall be included")
+    grant = "Permission to use, copy, modify"
+    _add("ISC", grant + text("ISC").split(grant)[1], "for any purpose with or without fee is hereby granted",
+         "this permission notice appear in all copies")
+    grant, endorse = "Redistribution and use in source and binary forms", "endorse or promote products derived from this software"
+    two, three = (grant + text(f"BSD-{n}-Clause").split(grant)[1] for n in (2, 3))
+    advertise = "All advertising materials mentioning features or use of this software must display the following acknowledgement"
+    _add("BSD-2-Clause", two, grant, "Redistributions in binary form must reproduce")
+    _add("BSD-3-Clause", three, grant, endorse)
+    _add("BSD-4-Clause", three.replace("3. Neither", f"3. {advertise}: This product includes software developed by the "
+                                       "University. 4. Neither"), grant, advertise, endorse)
+
+    # The terms of the AGPL are those of the GPL but for section 13.
+    title = "GNU Affero General Public License Version 3, 19 November 2007"
+    terms = text("GPL-3.0").split("TERMS AND CONDITIONS\n")[1]
+    _add("AGPL-3.0", f"{title} TERMS AND CONDITIONS {re.sub(r'(?s)  13[.] Use with.*?(?=  14[.] )', '', terms)}", title)
+
+    # The CC BY licenses share all but the paragraphs on their conditions.
+    whole = "Creative Commons Attribution-ShareAlike 4.0" + re.split(
+        r"={60,}|Creative Commons Attribution-ShareAlike 4[.]0", text("CC-BY-SA-4.0"), maxsplit=3)[3].split("=" * 60)[0]
+    _add("CC-BY-SA-4.0", whole, "Creative Commons Attribution-ShareAlike 4.0 International Public License")
+    shared = re.sub(r"(?s)  c[.] BY-SA Compatible.*?(?=  d[.] )|  g[.] License Elements.*?(?=  h[.] )"
+                    r"|  b[.] Additional offer.*?(?=  c[.] No)|  b[.] ShareAlike[.].*?(?=Section 4 )", "", whole)
+    for name, title in {"BY": "", "BY-ND": "-NoDerivatives", "BY-NC": "-NonCommercial", "BY-NC-SA": "-NonCommercial-ShareAlike",
+                        "BY-NC-ND": "-NonCommercial-NoDerivatives"}.items():
+        _add(f"CC-{name}-4.0", shared.replace("Attribution-ShareAlike", f"Attribution{title}"),
+             f"Creative Commons Attribution{title} 4.0 International Public License")
+
+
+_add_notices()
+_add_full_texts()
+
+
 def increasing_run(values: list[int]) -> list[int]:
     """Positions of a longest strictly increasing subsequence, by patience sorting."""
     tops: list[int] = []

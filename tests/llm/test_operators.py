@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from creditreg.llm import (bpe, decontamination, embeddings, licenses, line_dedup, personal_data, quality, simhash,
                            toxicity, url_filter)
+from creditreg.llm.words import words
 
 # Made up for these tests; the extra columns clash with names that operators use themselves.
 EXTRA = "n_words int, licenses string, key string, n_lines string"
@@ -191,6 +192,15 @@ def test_notices_of_other_licenses_are_not_mistaken(spark):
     assert [(x.name, x.first_word, x.end_word) for x in got[5]] == [("MIT notice", 5, 10), ("CC-BY-4.0 notice", 17, 23)]
 
 
+def test_whole_license_texts_are_told_apart():
+    split = {name: words(text) for name, text in licenses.TEMPLATES.items()}
+    phrases = {name: [words(p) for p in each] for name, each in licenses.IDENTITY.items()}
+    for name, text in licenses.TEMPLATES.items():
+        found = licenses.find_licenses(f"Notes on this work. {text} Closing words.", split, 0.8, phrases)
+        assert [(m[0], m[1]) for m in found] == [(name, 1.0)]
+    assert {"Apache-2.0", "GPL-3.0", "AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-NC-4.0"} <= set(split)
+
+
 def test_bpe_equals_the_library_and_decodes(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     vocabulary = bpe.read_vocabulary(path)
