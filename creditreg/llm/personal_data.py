@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
+# Countries by the length of their account numbers (IBAN).
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+_IBAN_REST = "|".join(
+    rf"(?<=(?:{countries})[0-9]{{2}})(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items())
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -24,6 +35,7 @@ class Kind:
     hint: str  # what every match contains; texts without it are not searched
     score: float
     context: str
+    rest: str = ""  # what must follow the pattern and belongs to the span; searched again if the check fails
 
 
 # In the order in which spans that start together are listed.
@@ -36,8 +48,8 @@ KINDS = (
          "card|visa|mastercard|credit|payment|carte|karte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", 0.7,
          "phone|tel|call|mobile|fax|telefon"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", 0.8,
-         "iban|account|bank|konto|compte|cuenta"),
+    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}", "[A-Z]{2}[0-9]{2}", 0.8,
+         "iban|account|bank|konto|compte|cuenta", rf"(?:{_IBAN_REST})(?![A-Za-z0-9])"),
 )
 
 
@@ -72,21 +84,30 @@ def _spans(text: Column, kind: Kind, near: int) -> Column:
     The texts between matches come from splitting by the same pattern, so each match starts
     after the lengths of all gaps and matches before it.
     """
-    found = F.regexp_extract_all(text, F.lit(f"({kind.pattern})"), 1)
-    gaps = F.split(text, kind.pattern, -1)
+    pattern = f"{kind.pattern}(?=({kind.rest}))" if kind.rest else kind.pattern
+    found = F.regexp_extract_all(text, F.lit(f"({pattern})"), 1)
+    gaps = F.split(text, pattern, -1)
     pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda value, gap: F.struct(
         value.alias("value"), F.char_length(gap).alias("gap"), F.char_length(value).alias("size"),
         F.when(F.right(gap, F.lit(near)).rlike(rf"(?i)(?<![a-z])(?:{kind.context})"), 1 - (1 - kind.score) / 2)
         .otherwise(kind.score).alias("score")))
+    if kind.rest:
+        pairs = F.zip_with(pairs, F.regexp_extract_all(text, F.lit(f"({pattern})"), 2), lambda m, rest: m.withField(
+            "value", F.concat(m.value, rest)))
     nothing = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:string,score:double>>")
     rank = [k.name for k in KINDS].index(kind.name)
+
+    def stands(done: Column, m: Column) -> Column:
+        free = F.coalesce(F.try_element_at(done.spans, F.lit(-1)).end <= done.at + m.gap, F.lit(True))
+        return _valid(kind.name, m.value) & free if kind.rest else _valid(kind.name, m.value)
+
     placed = F.aggregate(
         pairs, F.struct(F.lit(0).alias("at"), nothing.alias("spans")),
         lambda done, m: F.struct(
             (done.at + m.gap + m["size"]).alias("at"),
-            F.when(_valid(kind.name, m.value), F.concat(done.spans, F.array(F.struct(
+            F.when(stands(done, m), F.concat(done.spans, F.array(F.struct(
                 (done.at + m.gap).alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
-                (done.at + m.gap + m["size"]).alias("end"), m.value.alias("value"), m.score.alias("score")))))
+                (done.at + m.gap + F.char_length(m.value)).alias("end"), m.value.alias("value"), m.score.alias("score")))))
             .otherwise(done.spans).alias("spans")),
         lambda done: done.spans)
     return F.when(text.rlike(kind.hint), placed).otherwise(nothing)
@@ -97,7 +118,7 @@ def find_personal_data(docs: DataFrame, near: int = 40) -> DataFrame:
 
     A span has ``start``, ``rank`` (its kind's place in ``KINDS``), ``kind``, ``end`` (exclusive), ``value``
     and ``score``; positions are code points.  Matches of a kind never overlap, and a match that fails its
-    check is dropped without a second try inside it.  The score is the kind's own, half-way closer to 1 if
+    check is dropped without a second try inside it, except that account numbers are also found there.  The score is the kind's own, half-way closer to 1 if
     one of its context words starts in the ``near`` characters before the span (after any earlier match
     of the kind).  A null or empty text has
     none.  An input column named ``personal_data`` is replaced.

@@ -125,6 +125,16 @@ def test_personal_data(spark):
     assert got[1] == got[2] == got[4] == [] and got[3][0].end == 40_003
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Example numbers from public documentation, in sentences made up for this test.
+    de, gb, fr = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "FR14 2004 1010 0505 0001 3M02 606"
+    texts = [f"IBAN {de} BIC COBADEFFXXX", f"{gb} 2024-05-01", f"é {de} {gb} {fr} 100 EUR", f"Room AT12 {gb} X", f"{de}1 {de[:-1]}"]
+    got = {r.doc_id: r.personal_data for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    found = [[s for s in got[i] if s.kind == "iban"] for i in range(5)]
+    assert [[s.value for s in spans] for spans in found] == [[de], [gb], [de, gb, fr], [gb], []]
+    assert all(text[s.start:s.end] == s.value for text, spans in zip(texts, found) for s in spans)
+
+
 def test_url_filter_and_cascade(spark):
     keys = spark.range(3000).select(F.col("id").cast("string").alias("key"))
     cascade = url_filter.build_cascade(keys, F.col("key").cast("int") % 3 == 0)
