@@ -1,13 +1,16 @@
 """Toxic documents by multiple-instance learning on sentences.
 
-Only documents carry labels.  A sentence scores by the beginnings of its words, which also
-covers inflected forms, and a document is toxic unless all its sentences are harmless
+Only documents carry labels.  A sentence scores by its words and their beginnings, which also
+covers inflected forms; in parts of words that are beyond ASCII, also by all short runs of
+characters, since many scripts do not separate words.  A document is toxic unless all its sentences are harmless
 (noisy-or).  Training that combination from document labels teaches the sentence
 scores, which then say where the offending sentences are.
 """
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +25,8 @@ from creditreg.llm.words import WORD_BYTES, row_blocks
 # Like WORD_BYTES, but the ends of sentences stay apart from other white space.
 _SENTENCE_BYTES = bytes(10 if b in b".!?\n" else WORD_BYTES[b] for b in range(256))
 STEM_BYTES = (4, 6)
+GRAM_CHARS = (2, 3)
+_BEYOND_ASCII = re.compile("[^\x00-\x7f]{2,}")
 MAX_SENTENCE_LOGIT = 30.0
 
 
@@ -32,19 +37,24 @@ def sentences(text: str | None) -> list[list[bytes]]:
     return [w for s in text.encode().translate(_SENTENCE_BYTES).split(b"\n") if (w := s.split())]
 
 
-def stems(word: bytes) -> set[bytes]:
-    return {word[:n] for n in STEM_BYTES}
+def features(word: bytes) -> set[bytes]:
+    """A word, its beginnings and, after a space each, the short runs of characters in its parts beyond ASCII."""
+    found = {word, *(word[:n] for n in STEM_BYTES)}
+    if not word.isascii():
+        for part in _BEYOND_ASCII.findall(word.decode()):
+            found.update(b" " + part[k:k + n].encode() for n in GRAM_CHARS for k in range(len(part) - n + 1))
+    return found
 
 
 class _WordWeights(dict):
-    """Weight of a word, the sum over its stems, filled in as words are met."""
+    """Weight of a word, the sum over its features, filled in as words are met."""
 
     def __init__(self, weights: dict[bytes, float]):
         super().__init__()
         self.weights = weights
 
     def __missing__(self, word: bytes) -> float:
-        value = sum(self.weights.get(s, 0.0) for s in stems(word))
+        value = sum(self.weights.get(s, 0.0) for s in features(word))
         if len(self) >= 400_000:
             self.clear()
         self[word] = value
@@ -74,31 +84,38 @@ def train(texts: list[str | None], toxic: list[int], min_docs: int = 5, steps: i
           shrink: float = 0.0002, learning_rate: float = 0.3) -> ToxicityModel:
     """Fit sentence weights so that the noisy-or of a document's sentences matches its label.
 
-    Stems found in fewer than ``min_docs`` documents are ignored.  Full-batch Adam steps
+    Features found in fewer than ``min_docs`` documents are ignored.  Full-batch Adam steps
     on the mean log loss with a squared penalty; both classes weigh the same.
     """
-    docs = [[set().union(*map(stems, s)) for s in map(set, sentences(t))] for t in texts]
-    counts = Counter(stem for d in docs for stem in set().union(*d))
+    counts = Counter(f for t in texts for f in set().union(*map(features, set().union(*sentences(t)))))
     number = {s: i for i, s in enumerate(sorted(s for s, n in counts.items() if n >= min_docs))}
     if not number or len(set(toxic)) < 2:
         share = float(np.mean(toxic)) if toxic else 0.0
         return ToxicityModel({}, float(np.clip(np.log((share + 1e-6) / (1 - share + 1e-6)), -9, 9)))
-    rows = [[number[s] for s in sentence if s in number] for d in docs for sentence in d]
-    column = np.fromiter((c for r in rows for c in r), np.int64)
-    sentence = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    doc = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
+    del counts
+    column, row_sizes, doc_sizes = array("i"), array("i"), array("i")
+    for text in texts:
+        found = sentences(text)
+        doc_sizes.append(len(found))
+        for sentence in found:
+            row = {number[f] for word in set(sentence) for f in features(word) if f in number}
+            column.extend(row)
+            row_sizes.append(len(row))
+    column, n_rows, n_docs = np.array(column), len(row_sizes), len(texts)
+    sentence = np.repeat(np.arange(n_rows, dtype=np.int32), row_sizes)
+    doc = np.repeat(np.arange(n_docs), doc_sizes)
     y = np.array(toxic, float)
     weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
     w, b = np.zeros(len(number)), -3.0
     m, v = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, steps + 1):
-        z = np.clip(np.bincount(sentence, w[column], len(rows)) + b, -MAX_SENTENCE_LOGIT, MAX_SENTENCE_LOGIT)
+        z = np.clip(np.bincount(sentence, w[column], n_rows) + b, -MAX_SENTENCE_LOGIT, MAX_SENTENCE_LOGIT)
         p = 1 / (1 + np.exp(-z))
-        harmless = np.exp(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-12)), len(docs)))
+        harmless = np.exp(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-12)), n_docs))
         # d(log loss)/d(sentence logit): p for a clean document, -p * harmless / (1 - harmless) for a toxic one.
         per_doc = np.where(y == 1, -harmless / np.maximum(1 - harmless, 1e-9), 1.0) * weight
         slope = p * per_doc[doc]
-        gradient = np.append(np.bincount(column, slope[sentence], len(w)) + shrink * w / len(docs) ** 0.5, slope.sum())
+        gradient = np.append(np.bincount(column, slope[sentence], len(w)) + shrink * w / n_docs ** 0.5, slope.sum())
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient ** 2
         move = learning_rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
         w, b = w - move[:-1], b - move[-1]

@@ -160,6 +160,19 @@ def test_toxicity_learns_from_documents_and_locates_sentences(spark):
     assert got[201].toxic_sentences == [5] and got[300].toxicity == got[301].toxicity == got[302].toxicity == 0
 
 
+def test_toxicity_reads_whole_words_in_any_script():
+    r = random.Random(11)
+    # Made-up text: "bad" runs of characters without a meaning, inside clauses and at the ends of long words.
+    for letters, bad, other in (("天地人山水火木金土日月", "龘靐齉齾", "龘齉靐齾"), ("абвгдежзик", "щъэю", "щаэб"),
+                                ("", "stonecutters", "stonecuttings")):
+        def clause(word):
+            around = ["".join(r.choices(letters, k=12)) for _ in range(2)] if letters else ["the ", " of"]
+            return around[0] + word + around[1]
+        texts = [". ".join(clause(bad if i % 2 and k == 1 else other) for k in range(3)) for i in range(300)]
+        model = toxicity.train(texts[:200], [i % 2 for i in range(200)])
+        assert all((toxicity.noisy_or(model.sentence_scores(texts[i])) >= 0.7) == bool(i % 2) for i in range(200, 300))
+
+
 def test_benchmark_passages_equal_all_windows(spark):
     r = random.Random(7)
     items = [" ".join(r.choices(WORDS, k=n)) for n in (3, 13, 20, 40)] + ["Stone river", None, "", "..."]
