@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditreg.llm.words import WORD_BYTES, row_blocks
@@ -122,17 +122,21 @@ def train(texts: list[str | None], toxic: list[int], min_docs: int = 5, steps: i
     return ToxicityModel({s: float(w[i]) for s, i in number.items() if abs(w[i]) > 1e-3}, float(b))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, max_chars: int = 20_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, total_chars: int = 16_000_000) -> ToxicityModel:
     """Train on a bounded sample: at most ``max_docs`` labelled documents, half of each class if there
-    are enough, none over ``max_chars`` characters.  ``labels`` has ``doc_id`` and ``toxic`` (0 or 1;
-    rows with anything else are ignored)."""
-    usable = docs.select("doc_id").where(F.char_length("text").between(1, max_chars)).join(
+    are enough, whatever their length.  A class takes no further document once it has half of
+    ``total_chars`` characters.  ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows with anything else
+    are ignored)."""
+    size = F.char_length("text")
+    usable = docs.where(size > 0).select("doc_id", size.alias("size")).join(
         labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id")
-    clean, bad = (usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs // 2)
-                  for label in (0, 1))
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    before = F.sum("size").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    clean, bad = (usable.where(F.col("toxic") == label).orderBy(*order).limit(max_docs // 2)
+                  .withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < total_chars // 2)
+                  .select("doc_id", "toxic") for label in (0, 1))
     # Only ids are sorted; the sample, at most max_docs rows, then goes to where the texts are.
-    picked = docs.select("doc_id", "text").where(F.char_length("text").between(1, max_chars)).join(
-        F.broadcast(clean.union(bad)), "doc_id").collect()
+    picked = docs.select("doc_id", "text").where(size > 0).join(F.broadcast(clean.union(bad)), "doc_id").collect()
     return train([r.text for r in picked], [r.toxic for r in picked])
 
 

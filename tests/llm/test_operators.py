@@ -160,6 +160,15 @@ def test_toxicity_learns_from_documents_and_locates_sentences(spark):
     assert got[201].toxic_sentences == [5] and got[300].toxicity == got[301].toxicity == got[302].toxicity == 0
 
 
+def test_toxicity_learns_from_long_documents(spark):
+    long = "The river of stone. " * 1100
+    docs = documents(spark, [long + ("The grumblish cloud." if i % 2 else "") for i in range(40)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    for total_chars in (16_000_000, 600_000):
+        model = toxicity.fit(docs, labels, total_chars=total_chars)
+        assert [toxicity.noisy_or(model.sentence_scores(t)) >= 0.7 for t in (long, long + "A grumblish river.")] == [False, True]
+
+
 def test_toxicity_reads_whole_words_in_any_script():
     r = random.Random(11)
     # Made-up text: "bad" runs of characters without a meaning, inside clauses and at the ends of long words.
