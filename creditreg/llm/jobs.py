@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditreg.llm import (bpe, decontamination, embeddings, licenses, line_dedup, personal_data, quality, simhash,
-                           toxicity, url_filter)
+from creditreg.llm import (bpe, decontamination, embeddings, licenses, line_dedup, mixing, personal_data, phrases,
+                           quality, simhash, toxicity, url_filter, whitening)
+from creditreg.llm.running import running_totals
 
 URL_RULES = [
     url_filter.Rule("block", "net", "/"),
@@ -109,3 +110,31 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     vocabulary = bpe.read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return bpe.token_digests(bpe.decode(bpe.encode(docs, vocabulary).drop("token_offsets"), vocabulary))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes of every document; the sources weigh 5, 2 and 1 in turn by name."""
+    sizes = mixing.document_sizes(_table(spark, tables_dir, "documents"))
+    ranked = running_totals(sizes.select("source").distinct(), [F.col("source").asc_nulls_last()], {"place": F.lit(1)})
+    weights = ranked.select("source", F.element_at(F.lit([5, 2, 1]), (F.col("place") % 3 + 1).cast("int")).alias("weight"))
+    return mixing.mix_sources(sizes, weights, max_repeats=3).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 strongest components of all distinct ones, a row per vector and component."""
+    rows = whitening.whole_vectors(_table(spark, tables_dir, "embeddings"))
+    model = whitening.fit(rows, components=16)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], schema)
+    explained = F.lit([float(e) for e in model.explained]) if len(model.explained) else F.array().cast("array<double>")
+    return (whitening.whiten(rows, model)
+            .select("vec_id", "distance", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.centre.n).cast("long").alias("n"),
+                    F.col("distance").try_cast("long").alias("deviation"), "whitened",
+                    F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of 2 to 5 words of every language, among those that occur 100 times or more."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"), min_count=100, longest=5, top=2000)
