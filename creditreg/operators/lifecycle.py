@@ -160,7 +160,7 @@ def status_events(surveillances: DataFrame, directs: DataFrame, promos: DataFram
     return ev.groupBy(*keys, "eff_date").agg(F.max("best").alias("best"), F.max("last_surv").alias("last_surv"))
 
 
-def _status_from(best: F.Column, last_surv: F.Column) -> list[F.Column]:
+def status_columns(best: F.Column, last_surv: F.Column) -> list[F.Column]:
     """Status columns from the best listing code and the latest watch date."""
     return [
         F.when(best.isNotNull(), F.lit(INSCRIT)).when(last_surv.isNotNull(), F.lit(SURVEILLANCE))
@@ -189,7 +189,7 @@ def status_at_dates(pairs: DataFrame, events: DataFrame, date_col: str = "date_c
            .withColumn("best", F.max("best").over(w))
            .withColumn("last_surv", F.max("last_surv").over(w))
            .where(F.col("is_ask") == 1))
-    return run.select(*keys, F.col("eff_date").alias(date_col), *_status_from(F.col("best"), F.col("last_surv")))
+    return run.select(*keys, F.col("eff_date").alias(date_col), *status_columns(F.col("best"), F.col("last_surv")))
 
 
 def answer_requests(requests: DataFrame, events: DataFrame, keys=KEY, pairs: DataFrame | None = None) -> DataFrame:
@@ -220,7 +220,7 @@ def status_snapshot(key_set: DataFrame, surveillances: DataFrame, listings: Data
     last = (surveillances.where(F.col("date_surveillance") <= d)
             .groupBy(*keys).agg(F.max("date_surveillance").alias("last_surv")))
     return (key_set.join(best, keys, "left").join(last, keys, "left")
-            .select(*keys, *_status_from(F.col("best"), F.col("last_surv"))))
+            .select(*keys, *status_columns(F.col("best"), F.col("last_surv"))))
 
 
 def derive_register(cases: DataFrame, rules, end=None, keys=KEY) -> dict[str, DataFrame]:

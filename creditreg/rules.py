@@ -61,22 +61,24 @@ def _span(rules, lo: str, hi: str):
     return a, (b - a + 1)
 
 
-def schedule_columns(rules) -> dict[str, Column]:
+def schedule_columns(rules, inline: bool = False) -> dict[str, Column]:
     """payment_delay, draw, will_radiate and radiation_delay from the digest columns.
 
     ``rules`` is a ``Rules`` value, or ``None`` meaning the frame carries the
-    rule columns itself (``payment_delay_min``, ..., ``byte_order``).
+    rule columns itself (``payment_delay_min``, ..., ``byte_order``).  With ``inline`` the columns
+    need nothing but ``cle_bdf``: they can be built once and used on many frames.
     """
+    digest = _digest_columns(rules) if inline else {h: F.col(h) for hs in _NEEDS.values() for h in hs}
     p_lo, p_n = _span(rules, "payment_delay_min", "payment_delay_max")
     r_lo, r_n = _span(rules, "radiation_delay_min", "radiation_delay_max")
     share = _param(rules, "radiation_share")
     share = share if isinstance(share, Column) else F.lit(float(share))
-    draw = H.hex_mod(F.col("_h_radp"), H.DRAW_MODULUS).cast("int")
+    draw = H.hex_mod(digest["_h_radp"], H.DRAW_MODULUS).cast("int")
     return {
-        "payment_delay": (_lit(p_lo) + H.hex_mod(F.col("_h_pay"), p_n)).cast("int"),
+        "payment_delay": (_lit(p_lo) + H.hex_mod(digest["_h_pay"], p_n)).cast("int"),
         "draw": draw,
-        "will_radiate": (F.col("draw") / F.lit(float(H.DRAW_MODULUS))) < share,
-        "radiation_delay": (_lit(r_lo) + H.hex_mod(F.col("_h_radd"), r_n)).cast("int"),
+        "will_radiate": ((draw if inline else F.col("draw")) / F.lit(float(H.DRAW_MODULUS))) < share,
+        "radiation_delay": (_lit(r_lo) + H.hex_mod(digest["_h_radd"], r_n)).cast("int"),
     }
 
 
