@@ -15,8 +15,9 @@ from creditreg.operators import coherence as CO
 from creditreg.operators import history as HI
 from creditreg.operators import lake_metrics as LM
 from creditreg.operators import reconcile as RE
+from creditreg.session import cut_lineage, new_work_dir
 from creditreg.sources import lake as LK
-from creditreg.session import cut_lineage
+from creditreg.sources import lake_tables as LT
 from creditreg.sources.tables import lake_rules, read_table
 
 DEFAULT_DAY = "2025-03-15"
@@ -36,6 +37,13 @@ def load_area_rows(spark, tables_dir, area: str = "inscription", before=None, st
     return _rows(spark, tables_dir, area, before, strict)
 
 
+def lake_to_tables(spark, tables_dir, target: str | None = None):
+    """Load all lakes into typed tables under ``target`` (a new folder by default); report on every file."""
+    files = read_table(spark, tables_dir, "lake_files")
+    return LT.load_files(spark, files, target or new_work_dir(spark, "tables")).select(
+        "file_id", "root", "area", "file_name", "file_date", "status", "n_loaded", "n_bad_width", "n_bad_date")
+
+
 def file_inventory(spark, tables_dir):
     return LK.file_inventory(_files(spark, tables_dir))
 
