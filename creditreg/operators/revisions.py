@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditreg.operators import analytics as A
 from creditreg.operators import lifecycle as L
 from creditreg.session import cut_lineage
 
@@ -63,3 +64,30 @@ def revised_answers(requests: DataFrame, incidents: DataFrame, rules, asked: Dat
     return early.join(changed, [*version, "date_consultation"]).select(
         "request_id", "cle_bdf", "date_consultation",
         *(f"{name}_{when}" for when in ("then", "now") for name in ANSWER.values()))
+
+
+def status_versions(accepted: DataFrame, rules, end) -> DataFrame:
+    """Each client's status intervals with the time during which the register held them.
+
+    ``accepted``: accepted incidents with ``received_at``.  An interval is known from the moment an incident brought it
+    in until one changes it (``known_to``, null while it stands).  Only the first report of a (client, day,
+    type) can change anything, so a client has at most two versions per calendar day, however often it is declared.
+    """
+    facts = (accepted.groupBy("cle_bdf", "date_incident", "type_incident").agg(F.min("received_at").alias("received_at")))
+    facts = cut_lineage(facts)
+    in_order = Window.partitionBy("cle_bdf").orderBy("known_at")
+    versions = cut_lineage(facts.select("cle_bdf", F.col("received_at").alias("known_at")).distinct()
+                           .withColumn("version", F.row_number().over(in_order))
+                           .withColumn("next_at", F.lead("known_at").over(in_order)))
+    keys = ["cle_bdf", "version"]
+    known = (facts.join(versions, "cle_bdf").where("received_at <= known_at")
+             .select(F.lit(None).cast("bigint").alias("incident_id"), *keys, "date_incident", "type_incident"))
+    register = L.derive_register(cut_lineage(L.open_cases(known, keys)), rules, keys=keys)
+    intervals = A.client_status_intervals(register, end, keys)
+    same = [c for c in intervals.columns if c != "version"]
+    # Consecutive versions that hold the same interval make one stretch of time.
+    place = F.row_number().over(Window.partitionBy(*same).orderBy("version"))
+    return (intervals.withColumn("stretch", F.col("version") - place).join(versions, keys)
+            .groupBy(*same, "stretch").agg(F.min("known_at").alias("known_from"),
+                                           F.max_by("next_at", "version").alias("known_to"))
+            .select(*same, "known_from", "known_to"))

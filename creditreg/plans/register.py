@@ -232,6 +232,24 @@ def listing_durations(spark, tables_dir, end=DEFAULT_END):
     return A.listing_durations(feeds.register(end=end), feeds.rules, end)
 
 
+def waiting_time_curves(spark, tables_dir, end=DEFAULT_END):
+    """How long clients stay watched before listing, and listed before removal, open cases included."""
+    feeds = Feeds(spark, tables_dir)
+    return A.product_limit(A.waiting_cases(feeds.register(), feeds.rules, end))
+
+
+def status_versions(spark, tables_dir, end=DEFAULT_END):
+    """What the register said about each client and day, and when it said so."""
+    feeds = Feeds(spark, tables_dir)
+    return RV.status_versions(feeds.incidents, feeds.rules, end)
+
+
+def lookup_declaration_overlap(spark, tables_dir):
+    """How many clients are looked up in one month and declared in another (estimates)."""
+    feeds = Feeds(spark, tables_dir)
+    return TR.lookup_declaration_overlap(feeds.request_days(), feeds.incidents)
+
+
 def radiation_cohorts(spark, tables_dir, end=DEFAULT_END):
     return A.radiation_cohorts(listing_durations(spark, tables_dir, end))
 
