@@ -21,6 +21,7 @@ from creditreg.llm.components import stored
 
 LARGEST = float(1 << 62)
 BLOCK_ROWS = 8192
+TASK_BYTES = 32 << 20  # of vectors that one task reads in every step
 CONSTANT = 1e-9  # share of the whole deviation below which a direction counts as constant
 
 
@@ -84,7 +85,8 @@ def _blocks(rows: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array([x.tobytes()], pa.binary()), pa.array([x.shape[1]], pa.int32())],
                                       ["x", "size"])
 
-    return stored(rows.select("x").distinct().mapInArrow(pack, "x binary, size int"))
+    size = rows.agg(F.sum(F.size("x") * 8)).first()[0] or 0
+    return stored(rows.select("x").distinct().coalesce(size // TASK_BYTES + 1).mapInArrow(pack, "x binary, size int"))
 
 
 def _sum_over(blocks: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> list:
