@@ -1,9 +1,10 @@
 """Phrases whose words belong together, mined from sorted streams of counts.
 
-Every place in a text gives the run of up to ``longest`` common words that starts there.  Sorted by
-their words, these runs bring all occurrences of any phrase together as neighbours, so one pass counts phrases of
-every length.  The counts are then kept in two orders: merge joins walk them by first words for
-the counts of left parts, and by last words for those of right parts and of phrases one word longer.
+A phrase is no more frequent than any two neighbours in it, so text is first cut where such a pair is too rare.
+Every place left gives the run of up to ``longest`` words that starts there.  Sorted by their words, these
+runs bring all occurrences of any phrase together as neighbours, so one pass counts phrases of every length.
+The counts are then kept in two orders: merge joins walk them by first words for the counts of left parts,
+and by last words for those of right parts and of phrases one word longer.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from creditreg.session import new_work_dir
 BREAK = b"\xff"  # between pieces; never part of UTF-8 text
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 NO_LANG = "und"
-MASK_BITS = 1 << 26  # of the table of common words that every task gets: 8 MB
+MASK_BITS = 1 << 26  # of each table of common words or pairs that tasks get: 8 MB
 HASH_SEED = 42
+PAIR_FACTOR = 0x2545F4914F6CDD1D  # odd, so that no information is lost
 _BYTES = bytes(b + 32 if 65 <= b <= 90 else 255 if b in BREAKS else b for b in range(256))
 
 
@@ -70,16 +72,47 @@ def word_counts(docs: DataFrame) -> DataFrame:
         F.sum("f").alias("f"))
 
 
-def _mask(common: DataFrame) -> np.ndarray:
-    """One bit per hash value of a common word: ``MASK_BITS`` bits, however many words there are."""
-    bit = F.pmod(F.xxhash64("lang", "phrase"), F.lit(MASK_BITS))
-    rows = (common.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("at"))
+def _mask(hashes: DataFrame) -> np.ndarray:
+    """One bit per value of ``hash`` modulo ``MASK_BITS``, in 64-bit words: equally large however many there are."""
+    bit = F.pmod("hash", F.lit(MASK_BITS))
+    rows = (hashes.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("at"))
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow())
     mask = np.zeros(MASK_BITS // 64, np.int64)
     mask[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
     return mask
 
 
+def _has(mask: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes & (MASK_BITS - 1)
+    return (mask[bit >> 6] >> (bit & 63)) & 1 == 1
+
+
+def _hashed(lang: str, tokens: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words, their hashes, the number of each token's word, and the hash of each pair of neighbours."""
+    encoded = pa.array(tokens, pa.binary()).dictionary_encode()
+    words, place = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+    seed = xxhash.xxh64_intdigest(lang.encode(), HASH_SEED)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words)).view(np.int64)
+    mixed = hashes[place]
+    pairs = (mixed[:-1] * PAIR_FACTOR) ^ mixed[1:]
+    return words, hashes, place, pairs ^ (pairs >> 32)
+
+
+def common_pairs(docs: DataFrame, common: DataFrame, min_count: int) -> DataFrame:
+    """``hash`` of every pair of neighbouring common words that occurs ``min_count`` times, and of few others."""
+    shared = docs.sparkSession.sparkContext.broadcast(_mask(common.select(F.xxhash64("lang", "phrase").alias("hash"))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, tokens in _pieces(batches):
+            words, hashes, place, pairs = _hashed(lang, tokens)
+            known = (_has(shared.value, hashes) & np.array([w != BREAK for w in words], bool))[place]
+            found, n = np.unique(pairs[known[:-1] & known[1:]], return_counts=True)
+            yield pa.record_batch([pa.array(found), pa.array(n)], ["hash", "n"])
+
+    return (_texts(docs).mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= min_count).select("hash"))
+
+
 def _merged(rows: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct rows of numbers up to ``top`` in order, and how often each occurs."""
     bits = max(top.bit_length(), 1)
@@ -97,32 +130,33 @@ def _merged(rows: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[order[first]], np.diff(np.append(first, len(order)))
 
 
-def phrase_runs(docs: DataFrame, common: DataFrame, longest: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``f``: runs of 2 to ``longest`` common words, one for each place where one starts.
+def phrase_runs(docs: DataFrame, pairs: DataFrame, longest: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``f``: runs of 2 to ``longest`` words, one for each place where one starts.
 
-    A run ends at the end of its piece or before a word that is not common, and every word in ``phrase`` is
-    followed by a space.  Equal runs of a block of text come as one row.
+    Any two neighbours in a run are among ``pairs`` (from ``common_pairs``), and every word in ``phrase`` is followed
+    by a space.  Equal runs of a block of text come as one row.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_mask(common))
+    shared = docs.sparkSession.sparkContext.broadcast(_mask(pairs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mask = shared.value
         for lang, tokens in _pieces(batches):
-            encoded = pa.array(tokens, pa.binary()).dictionary_encode()
-            words = encoded.dictionary.to_pylist()
-            seed = xxhash.xxh64_intdigest(lang.encode(), HASH_SEED)
-            bits = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words)).astype(np.int64)
-            bits &= MASK_BITS - 1
-            known = (mask[bits >> 6] >> (bits & 63)) & 1 == 1
-            names = sorted(w for w, k in zip(words, known) if k and w != BREAK)
-            place = {w: i + 1 for i, w in enumerate(names)}
-            number = np.fromiter((place.get(w, 0) for w in words), np.int64, len(words))
-            ids = np.append(number[encoded.indices.to_numpy()], np.zeros(longest, np.int64))
-            rows = np.lib.stride_tricks.sliding_window_view(ids, longest)[np.nonzero((ids[:-1] > 0) & (ids[1:] > 0))[0]]
-            if not len(rows):
+            words, _, place, hashes = _hashed(lang, tokens)
+            inside = np.array([w != BREAK for w in words], bool)[place]
+            go_on = np.zeros(len(place) + longest, bool)  # whether a word and the next one are a pair
+            go_on[:len(hashes)] = _has(shared.value, hashes) & inside[:-1] & inside[1:]
+            starts = np.nonzero(go_on)[0]
+            if not len(starts):
                 continue
-            rows, n = _merged(rows * np.logical_and.accumulate(rows > 0, axis=1), len(names))
-            texts = pa.array([None, *names], pa.binary()).cast(pa.string())
+            used = np.unique(np.append(place[starts], place[starts + 1]))
+            names = sorted((words[i], i) for i in used.tolist())
+            number = np.zeros(len(words), np.int64)
+            number[[i for _, i in names]] = np.arange(1, len(names) + 1)
+            ids = np.append(number[place], np.zeros(longest, np.int64))
+            rows = np.column_stack([ids[starts + k] for k in range(longest)])
+            chain = np.logical_and.accumulate(np.column_stack([go_on[starts + k] for k in range(longest - 1)]), axis=1)
+            rows[:, 1:] *= chain
+            rows, n = _merged(rows, len(names))
+            texts = pa.array([None, *(w for w, _ in names)], pa.binary()).cast(pa.string())
             phrase = pc.binary_join_element_wise(*(texts.take(pa.array(c)) for c in rows.T), " ", null_handling="skip")
             yield pa.record_batch([pa.array([lang] * len(n)), pc.binary_join_element_wise(phrase, "", " "), pa.array(n)],
                                   ["lang", "phrase", "f"])
@@ -185,7 +219,7 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
     words = stored(word_counts(docs).where((F.col("f") >= min_count) | (F.col("phrase") == "")))
     common = words.where("phrase <> ''")
     folder = new_work_dir(spark, "phrases")
-    phrase_runs(docs, common, longest).write.parquet(folder)
+    phrase_runs(docs, common_pairs(docs, common, min_count), longest).write.parquet(folder)
     phrases = stored(count_beginnings(spark.read.parquet(folder), min_count, longest))
     counts = common.union(phrases)
 

@@ -52,10 +52,11 @@ def test_phrases_equal_a_direct_count(spark, min_count, longest, top):
 
 
 def test_counts_go_on_across_batches_and_blocks(spark):
-    docs = spark.createDataFrame([("en", "a b c. " * 3000, "", 0)], ROW)
+    docs = spark.createDataFrame([("en", "a b c. " * 3000, "", 0)] * 3, ROW)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     try:
-        runs = phrases.phrase_runs(docs.union(docs).union(docs), phrases.word_counts(docs).where("phrase <> ''"), 5)
+        pairs = phrases.common_pairs(docs, phrases.word_counts(docs).where("phrase <> ''"), 4000)
+        runs = phrases.phrase_runs(docs, pairs, 5)
         found = {r.phrase: r.f for r in phrases.count_beginnings(runs, 4000, 5).collect()}
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
