@@ -79,7 +79,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     """Where documents repeat ``window`` or more consecutive words of a benchmark item.
 
     Words are runs of letters, digits and non-ASCII characters with A-Z lower-cased.
-    An item of fewer words counts when it occurs whole; null and empty items match nothing.
+    An item of fewer words counts when it occurs whole; null and empty items match nothing.  The words of an
+    item without an id are hit like any other's, but no id is listed for it.
     The benchmark is the query set, sent to every task; one over ``max_benchmark_bytes`` of text
     is refused, and is to be given in parts.
 
@@ -121,7 +122,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
             new = {
                 "n_words": [len(n) for n in numbers[::2]],
                 "n_hit": np.diff(hits[np.concatenate(([0], ends))]),
-                "item_ids": [sorted({suffixes.items[m[0]] for m in doc}) for doc in longest],
+                "item_ids": [sorted({suffixes.items[m[0]] for m in doc} - {None}) for doc in longest],
                 "matches": [[dict(item_id=suffixes.items[i], item_word=a, doc_word=p, n_words=n)
                              for i, a, p, n in doc] for doc in longest],
             }

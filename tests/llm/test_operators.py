@@ -249,3 +249,10 @@ def test_bpe_equals_the_library_and_decodes(spark):
         assert bytes(got[i].decoded) == (text or "").encode()
     digests = bpe.token_digests(bpe.decode(bpe.encode(docs, vocabulary), vocabulary)).where("doc_id = 2003").first()
     assert digests.decoded_sha256 == hashlib.sha256(b"<|endoftext|>").hexdigest()
+
+
+def test_benchmark_items_without_an_id(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    bench = spark.createDataFrame([(None, passage), (7, passage), (None, None)], "item_id long, text string")
+    found = decontamination.find_benchmark_passages(documents(spark, [passage, "other"]), bench).orderBy("doc_id").collect()
+    assert [(r.n_hit, r.item_ids) for r in found] == [(20, ["7"]), (0, [])]
