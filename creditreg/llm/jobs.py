@@ -58,7 +58,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number and places of personal data in every document; account numbers come on top of the four base kinds."""
+    """Number and places of personal data in every document; account numbers come on top of the four base kinds.
+
+    ``scores`` tells for each of ``spans`` how likely it is, from its kind and the words before it.
+    """
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     found = personal_data.find_personal_data(docs).select("doc_id", "personal_data")
     base = ["email", "ip", "card", "phone"]
@@ -67,7 +70,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id",
         *(F.size(personal_data.of_kinds(spans, [kind])).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(personal_data.span_list(personal_data.of_kinds(spans, base)), 256).alias("base_sha256"),
-        personal_data.span_list(spans).alias("spans"))
+        personal_data.span_list(spans).alias("spans"), F.transform(spans, lambda s: s.score).alias("scores"))
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,9 @@ _IBAN_REST = "|".join(
     rf"(?<=(?:{countries})[0-9]{{2}})(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items())
 
 
+BLOCK = 200  # matches placed at a time
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data: how it is found, and which words near it make it likelier."""
@@ -97,19 +100,30 @@ def _spans(text: Column, kind: Kind, near: int) -> Column:
     nothing = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:string,score:double>>")
     rank = [k.name for k in KINDS].index(kind.name)
 
-    def stands(done: Column, m: Column) -> Column:
-        free = F.coalesce(F.try_element_at(done.spans, F.lit(-1)).end <= done.at + m.gap, F.lit(True))
-        return _valid(kind.name, m.value) & free if kind.rest else _valid(kind.name, m.value)
-
+    def step(done: Column, m: Column) -> Column:
+        start = done.at + m.gap
+        end = start + F.char_length(m.value)
+        stands = _valid(kind.name, m.value)
+        if kind.rest:
+            stands &= done.end <= start
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), end.alias("end"),
+                        m.value.alias("value"), m.score.alias("score"))
+        return F.when(stands, F.struct((start + m["size"]).alias("at"), end.alias("end"),
+                                       F.concat(done.spans, F.array(span)).alias("spans"))).otherwise(
+            F.struct((start + m["size"]).alias("at"), done.end.alias("end"), done.spans.alias("spans")))
+
+    # Adding to an array copies it.  Matches are placed in blocks that go on where the last one ended, so that the time
+    # for a text grows with its matches and not with their square.
+    # The matches come in as a lambda's argument, so that they are found once and not for every block.
+    blocks = F.flatten(F.transform(F.array(pairs), lambda all_of_them: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_of_them) / BLOCK).cast("int")),
+        lambda b: F.slice(all_of_them, b * BLOCK + 1, F.lit(BLOCK)))))
+    state = lambda at, end: F.struct(at.alias("at"), end.alias("end"), nothing.alias("spans"))
     placed = F.aggregate(
-        pairs, F.struct(F.lit(0).alias("at"), nothing.alias("spans")),
-        lambda done, m: F.struct(
-            (done.at + m.gap + m["size"]).alias("at"),
-            F.when(stands(done, m), F.concat(done.spans, F.array(F.struct(
-                (done.at + m.gap).alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
-                (done.at + m.gap + F.char_length(m.value)).alias("end"), m.value.alias("value"), m.score.alias("score")))))
-            .otherwise(done.spans).alias("spans")),
-        lambda done: done.spans)
+        blocks, F.array(state(F.lit(0), F.lit(0))),
+        lambda done, block: F.concat(done, F.array(F.aggregate(
+            block, state(F.element_at(done, -1).at, F.element_at(done, -1).end), step))),
+        lambda done: F.flatten(F.transform(done, lambda d: d.spans)))
     return F.when(text.rlike(kind.hint), placed).otherwise(nothing)
 
 

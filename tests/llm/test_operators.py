@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from creditreg.llm import (bpe, decontamination, embeddings, licenses, line_dedup, personal_data, quality, simhash,
+from creditreg.llm import (bpe, decontamination, embeddings, jobs, licenses, line_dedup, personal_data, quality, simhash,
                            toxicity, url_filter)
 from creditreg.llm.words import words
 
@@ -256,3 +256,15 @@ def test_benchmark_items_without_an_id(spark):
     bench = spark.createDataFrame([(None, passage), (7, passage), (None, None)], "item_id long, text string")
     found = decontamination.find_benchmark_passages(documents(spark, [passage, "other"]), bench).orderBy("doc_id").collect()
     assert [(r.n_hit, r.item_ids) for r in found] == [(20, ["7"]), (0, [])]
+
+
+def test_thousands_of_matches_in_one_text(spark, work_dir):
+    # Made-up address and account number.
+    mail, account = "someone@example.org", "DE89 3704 0044 0532 0130 00"
+    text = f"é {mail}, {account}; " * 3000
+    documents(spark, [text]).write.parquet(f"{work_dir}/documents.parquet")
+    row = jobs.personal_data_spans(spark, work_dir).first()
+    want = [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(f"({mail})|{account}", text)
+            for kind in ["email" if m[1] else "iban"]]
+    assert row.n_email == 3000 and [s for s in row.spans.split(",") if s[0] in "ei"] == want
+    assert len(row.scores) == row.spans.count(",") + 1 and all(0 < s < 1 for s in row.scores)
