@@ -106,10 +106,11 @@ def common_pairs(docs: DataFrame, common: DataFrame, min_count: int) -> DataFram
         for lang, tokens in _pieces(batches):
             words, hashes, place, pairs = _hashed(lang, tokens)
             known = (_has(shared.value, hashes) & np.array([w != BREAK for w in words], bool))[place]
-            found, n = np.unique(pairs[known[:-1] & known[1:]], return_counts=True)
+            # 32 bits are enough to tell rare pairs from common ones, and halve what is shuffled.
+            found, n = np.unique(pairs[known[:-1] & known[1:]].astype(np.int32), return_counts=True)
             yield pa.record_batch([pa.array(found), pa.array(n)], ["hash", "n"])
 
-    return (_texts(docs).mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return (_texts(docs).mapInArrow(run, "hash int, n long").groupBy("hash").agg(F.sum("n").alias("n"))
             .where(F.col("n") >= min_count).select("hash"))
 
 
