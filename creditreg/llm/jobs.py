@@ -21,7 +21,7 @@ URL_RULES = [
     url_filter.Rule("block", "example.com", "/de/"),
     url_filter.Rule("allow", "org", "/fr/"),
 ]
-# Categories of sites that are of no use as training text, as words in a host's hyphenated labels.
+# Categories of sites that are of no use as training text, as whole words of a host between dots and hyphens.
 BLOCKED_HOST_WORDS = "ads|adult|bets|casino|pills|porn|spam"
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -76,7 +76,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is blocked: by rules first, then by a list of unwanted hosts."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url")
-    unwanted = F.col("host").rlike(rf"(?:^|[.-])(?:{BLOCKED_HOST_WORDS})-|-(?:{BLOCKED_HOST_WORDS})(?:[.-]|$)")
+    unwanted = F.col("host").rlike(rf"(?:^|[.-])(?:{BLOCKED_HOST_WORDS})(?:[.-]|$)")
     return url_filter.filter_urls(pages, URL_RULES, unwanted).select("page_id", "host", "path", "rule", "verdict")
 
 

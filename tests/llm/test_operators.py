@@ -149,6 +149,21 @@ def test_url_filter_and_cascade(spark):
                    ("xa.net", "/en/", "net/", "block"), ("b.net", "", None, "allow")]
 
 
+def test_longer_host_lists_are_judged_in_shards(spark):
+    pages = spark.range(4000).select(F.concat(F.lit("http://h"), F.col("id") % 2000, F.lit(".org/")).alias("url"))
+    listed = F.crc32("host") % 4 == 0
+    got = url_filter.filter_urls(pages, [], listed, max_listed=200)
+    assert got.count() == 4000 and got.where((F.col("verdict") == "block") != listed).count() == 0
+
+
+def test_a_long_list_is_one_literal(spark):
+    keys = spark.range(600_000).select(F.col("id").cast("string").alias("key"))
+    listed = F.col("key").cast("int") % 2 == 0
+    cascade = url_filter.build_cascade(keys, listed)
+    assert keys.where(cascade.has(F.col("key")) != listed).count() == 0
+    assert sum(level.size for level in cascade.levels) < 600_000
+
+
 def test_toxicity_learns_from_documents_and_locates_sentences(spark):
     r = random.Random(6)
     clean = lambda: ". ".join(" ".join(r.choices(WORDS, k=8)) for _ in range(5))
