@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links and links of a node to itself change nothing, and nodes without a link
     to another node have no row.  Each step hangs a node's larger neighbours on its
     smallest one, so paths shrink geometrically; the link table never grows, stays
-    distributed, and is cut into the checkpoint folder after every step.
+    distributed, and is cut into the checkpoint folder after every step.  So are the smallest neighbours
+    before they are joined: only then does Spark split the links of a node that has very many.
     """
     a, b = links.columns
     edges = stored(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct())
@@ -32,9 +33,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = state
         both = edges.select(F.col("u").alias("x"), F.col("v").alias("y")).union(edges.select("v", "u"))
-        lowest = both.groupBy("x").agg(F.min("y").alias("m")).select("x", F.least("x", "m").alias("m"))
-        large = both.join(lowest, "x").where("y > x").select(F.col("y").alias("u"), F.col("m").alias("v")).distinct()
-        parent = large.groupBy("u").agg(F.min("v").alias("m"))
+        lowest = stored(both.groupBy("x").agg(F.min("y").alias("m")).select("x", F.least("x", "m").alias("m")))
+        large = stored(both.join(lowest, "x").where("y > x").select(F.col("y").alias("u"), F.col("m").alias("v")).distinct())
+        parent = stored(large.groupBy("u").agg(F.min("v").alias("m")))
         small = large.join(parent, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stored(small.union(parent).distinct())
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(

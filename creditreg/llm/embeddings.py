@@ -64,15 +64,18 @@ def _units(vectors: list[bytes]) -> np.ndarray:
 
 
 def _valid_vectors(table: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` (its doubles as bytes); null where no cosine is defined."""
+    """``vec_id`` and ``vector`` (its doubles as bytes); null where no cosine is defined.
+
+    Vectors are divided by a power of two that brings their largest component below 1: squares of
+    very large or very small doubles would overflow or vanish.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for values in batch.column("embedding"):
                 v = np.array(values.as_py() or [], np.float64)  # null components become NaN
-                with np.errstate(all="ignore"):
-                    length = np.linalg.norm(v)
-                out.append((v + 0.0).tobytes() if np.isfinite(length) and length > 0 else None)
+                valid = v.any() and np.isfinite(v).all()
+                out.append((np.ldexp(v, -np.frexp(np.abs(v).max())[1]) + 0.0).tobytes() if valid else None)
             yield pa.record_batch([batch.column("vec_id"), pa.array(out, pa.binary())], ["vec_id", "vector"])
 
     return table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(

@@ -54,17 +54,18 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         run, "doc_id long, fp long")
 
 
-def _rotated(fp: Column, bits: int) -> Column:
-    return fp if bits == 0 else F.shiftleft(fp, bits).bitwiseOR(F.shiftrightunsigned(fp, BITS - bits))
+def _rotated(fp: str, bits: str) -> Column:
+    return F.expr(f"shiftleft({fp}, {bits}) | shiftrightunsigned({fp}, {BITS} - {bits})")
 
 
-def similar_fingerprints(fps: DataFrame, max_bits: int = 2, segments: int = 8, bucket_rows: int = 48) -> DataFrame:
+def similar_fingerprints(fps: DataFrame, max_bits: int = 2, segments: int = 32, bucket_rows: int = 48) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct ``fp`` values within ``max_bits`` bits.
 
     Every returned link is within ``max_bits``, and any two values within it are joined
-    directly or through others.  Values that share a chain key with over ``bucket_rows``
-    others would make a quadratic number of pairs; they are linked through the bit
-    patterns half-way between them instead, which is exact too and grows linearly.
+    directly or through others.  With 32 segments and 2 bits a chain key has 30 bits, so tens of billions
+    of unrelated values leave few in a key.  Values that share one with over ``bucket_rows`` others are
+    dense families of near-copies and would make a quadratic number of pairs; they are linked through the
+    bit patterns half-way between them instead, which is exact too and grows linearly.
     """
     if max_bits == 0:
         return fps.select(F.col("fp").alias("a"), F.col("fp").alias("b")).limit(0)
@@ -73,21 +74,19 @@ def similar_fingerprints(fps: DataFrame, max_bits: int = 2, segments: int = 8, b
     if BITS % segments or equal < 1:
         raise ValueError("segments must divide 64 and exceed max_bits")
     keyed = fps.select("fp", F.posexplode(F.array(*(
-        F.shiftrightunsigned(_rotated(F.col("fp"), i * width), BITS - equal * width)
+        F.shiftrightunsigned(_rotated("fp", str(i * width)), BITS - equal * width)
         for i in range(segments)))).alias("start", "chain"))
-    sizes = keyed.groupBy("start", "chain").agg(F.count("*").alias("n")).where("n > 1")
+    # Written out, as are other aggregates below that many rows may join: Spark splits a hot key only then.
+    sizes = stored(keyed.groupBy("start", "chain").agg(F.count("*").alias("n")).where("n > 1"))
     shared = stored(keyed.join(sizes, ["start", "chain"]))
     few = shared.where(F.col("n") <= bucket_rows)
 
     pairs = few.select("start", "chain", F.col("fp").alias("a")).join(
         few.select("start", "chain", F.col("fp").alias("b")), ["start", "chain"]).where("a < b")
     differing = F.col("a").bitwiseXOR(F.col("b"))
-    for i in range(segments):
-        ring = _rotated(differing, i * width)
-        within = F.lit(True)
-        for length in range(equal + 1, segments):
-            within &= F.bit_count(F.shiftrightunsigned(ring, BITS - length * width)) <= length * max_bits // segments
-        pairs = pairs.where((F.col("start") != i) | within)
+    pairs = pairs.withColumn("ring", differing).withColumn("ring", _rotated("ring", f"(start * {width})"))
+    for length in range(equal + 1, segments):
+        pairs = pairs.where(F.bit_count(F.shiftrightunsigned("ring", BITS - length * width)) <= length * max_bits // segments)
     pairs = pairs.where(F.bit_count(differing) <= max_bits).select("a", "b")
 
     # A pattern at most half the distance from one value (a centre) and the rest from another.
@@ -119,7 +118,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     roots = connected_components(similar_fingerprints(distinct.select("fp"), max_bits))
     placed = distinct.join(roots, distinct.fp == roots.node, "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    smallest = stored(placed.groupBy("root").agg(F.min("first_id").alias("component_id")))
     # Written out, so that a fingerprint shared by very many documents can be split in the join.
     classes = stored(placed.join(smallest, "root").select("fp", "component_id"))
     return prints.join(classes, "fp").select("doc_id", "fp", "component_id")

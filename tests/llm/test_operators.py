@@ -101,6 +101,13 @@ def test_near_duplicate_vectors(spark):
     assert got[240].component_id == got[0].component_id
 
 
+def test_vectors_of_very_large_and_small_numbers_link(spark):
+    vectors = [[1.0, 2.0], [1e200, 2e200], [1e-200, 2e-200], [5e-324, 1e-323], [2e200, -1e200], [1e308, float("inf")]]
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = embeddings.near_duplicate_vectors(frame, 0.9).orderBy("vec_id").collect()
+    assert [(r.n_links, r.component_id) for r in got] == [(3, 0)] * 4 + [(0, 4), (0, 5)]
+
+
 def test_quality_learns_and_separates(spark):
     r = random.Random(4)
     good = [" ".join(r.choices(WORDS, k=60)) for _ in range(150)]
