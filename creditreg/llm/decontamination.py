@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditreg.llm.components import stored
 from creditreg.llm.words import row_blocks, words
 
 SUFFIXES_PER_ARRAY = 500_000
@@ -75,26 +76,42 @@ def _longest(found: list[tuple[int, int, int]], window: dict[int, int]) -> list[
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
-                            max_benchmark_bytes: int = 256 << 20) -> DataFrame:
+                            part_bytes: int = 8 << 20) -> DataFrame:
     """Where documents repeat ``window`` or more consecutive words of a benchmark item.
 
     Words are runs of letters, digits and non-ASCII characters with A-Z lower-cased.
     An item of fewer words counts when it occurs whole; null and empty items match nothing.  The words of an
     item without an id are hit like any other's, but no id is listed for it.
-    The benchmark is the query set, sent to every task; one over ``max_benchmark_bytes`` of text
-    is refused, and is to be given in parts.
+    The benchmark is the query set, sent to every task.  One of over ``part_bytes`` of text is searched in parts
+    of about that size, one pass over the documents each; the places found are joined, so the result is the same.
 
     Adds to ``docs``, or replaces: ``n_words``; ``n_hit``, how many words lie inside any match;
     ``item_ids``, the matched items' ids as sorted distinct strings; ``matches``, the longest verbatim
     matches with their word positions in the item and the document.  A null text has no words.
     """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_benchmark_bytes:
-        raise ValueError(f"the benchmark holds {size} bytes of text; give it in parts of {max_benchmark_bytes}")
-    items = [tuple(r) for r in benchmark.select(F.col("item_id").cast("string"), "text").distinct().collect()]
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()
+    parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
+    part = F.pmod(F.xxhash64("text"), F.lit(parts))
+    docs = docs.drop("n_words", "n_hit", "item_ids", "matches")
+    for k in range(parts):
+        docs = _add_matches(docs if k == 0 else stored(docs), [tuple(r) for r in items.where(part == k).collect()], window)
+    return docs
+
+
+def _n_hit(matches: list[dict]) -> int:
+    """Number of document words inside any match."""
+    hit = end = 0
+    for start, n in sorted((m["doc_word"], m["n_words"]) for m in matches):
+        hit += max(0, start + n - max(start, end))
+        end = max(end, start + n)
+    return hit
+
+
+def _add_matches(docs: DataFrame, items: list[tuple[str, str | None]], window: int) -> DataFrame:
+    """Find ``items`` in ``docs``; matches that ``docs`` brings from other items are kept and count as well."""
     tests = docs.sparkSession.sparkContext.broadcast(benchmark_suffixes(items, window))
     added = ("n_words", "n_hit", "item_ids", "matches")
-    docs = docs.drop(*added)
+    kept = [f for f in docs.schema if f.name.lower() not in added]
     types = dict(n_words=pa.int64(), n_hit=pa.int64(), item_ids=pa.list_(pa.string()), matches=pa.list_(pa.struct(
         [("item_id", pa.string()), ("item_word", pa.int32()), ("doc_word", pa.int32()), ("n_words", pa.int32())])))
 
@@ -110,27 +127,27 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
             ends = np.cumsum([len(n) for n in numbers])[1::2]
             found: dict[int, list[tuple[int, int, int]]] = {}
             sizes: dict[int, int] = {}
-            hit = np.zeros(ends[-1] + 1, bool)
             for p, test in _occurrences(np.concatenate(numbers), suffixes, window) if suffixes.windows else ():
-                hit[p:p + len(test) // 4] = True
                 doc = int(np.searchsorted(ends, p, "right"))
                 for item, at in suffixes.windows[test]:
                     sizes[item] = len(test) // 4
                     found.setdefault(doc, []).append((item, at, p - (int(ends[doc - 1]) if doc else 0)))
-            hits = np.concatenate(([0], np.cumsum(hit)))
-            longest = [_longest(found.get(d, []), sizes) for d in range(len(texts))]
+            matches = block.column("matches").to_pylist() if "matches" in block.schema.names else [[] for _ in texts]
+            for d, places in found.items():
+                matches[d] += [dict(item_id=suffixes.items[i], item_word=a, doc_word=p, n_words=n)
+                               for i, a, p, n in _longest(places, sizes)]
             new = {
                 "n_words": [len(n) for n in numbers[::2]],
-                "n_hit": np.diff(hits[np.concatenate(([0], ends))]),
-                "item_ids": [sorted({suffixes.items[m[0]] for m in doc} - {None}) for doc in longest],
-                "matches": [[dict(item_id=suffixes.items[i], item_word=a, doc_word=p, n_words=n)
-                             for i, a, p, n in doc] for doc in longest],
+                "n_hit": [_n_hit(m) for m in matches],
+                "item_ids": [sorted({m["item_id"] for m in doc} - {None}) for doc in matches],
+                "matches": matches,
             }
             yield pa.RecordBatch.from_arrays(
-                [*block.columns, *(pa.array(v, types[k]) for k, v in new.items())], [*block.schema.names, *new])
+                [*(block.column(f.name) for f in kept), *(pa.array(v, types[k]) for k, v in new.items())],
+                [*(f.name for f in kept), *new])
 
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{columns}, n_words long, n_hit long, item_ids array<string>, matches {MATCHES}")
+    columns = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
+    return docs.mapInArrow(run, f"{columns}n_words long, n_hit long, item_ids array<string>, matches {MATCHES}")
 
 
 def is_contaminated(min_share_inverse: int = 20):

@@ -204,12 +204,13 @@ def test_toxicity_reads_whole_words_in_any_script():
         assert all((toxicity.noisy_or(model.sentence_scores(texts[i])) >= 0.7) == bool(i % 2) for i in range(200, 300))
 
 
-def test_benchmark_passages_equal_all_windows(spark):
+@pytest.mark.parametrize("part_bytes", [8 << 20, 60])
+def test_benchmark_passages_equal_all_windows(spark, part_bytes):
     r = random.Random(7)
     items = [" ".join(r.choices(WORDS, k=n)) for n in (3, 13, 20, 40)] + ["Stone river", None, "", "..."]
     texts = made_up_texts(8, 30) + [f"{r.choice(WORDS)} {items[k]} {items[3][:60]}" for k in range(5) for _ in range(4)]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    got = {x.doc_id: x for x in decontamination.find_benchmark_passages(documents(spark, texts), bench, 13).collect()}
+    got = {x.doc_id: x for x in decontamination.find_benchmark_passages(documents(spark, texts), bench, 13, part_bytes).collect()}
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     for i, text in enumerate(texts[:-24] + texts[-20:]):
         i = i if i < len(texts) - 24 else i + 4
