@@ -39,7 +39,8 @@ def revised_answers(requests: DataFrame, incidents: DataFrame, rules, asked: Dat
         asked = requests.select("cle_bdf", "date_consultation").distinct()
     known = cut_lineage(incidents.groupBy("cle_bdf", "type_incident", "date_incident")
                         .agg(F.min("received_at").alias("arrived"), F.min("incident_id").alias("incident_id")))
-    arrivals = known.groupBy("cle_bdf").agg(F.collect_set("arrived").alias("arrivals"))
+    # Written out: only then does Spark split the requests of a hot key in the join.
+    arrivals = cut_lineage(known.groupBy("cle_bdf").agg(F.collect_set("arrived").alias("arrivals")))
     earlier = F.array_max(F.filter("arrivals", lambda a: a <= F.col("received_at")))
     early = cut_lineage(
         requests.join(_latest_arrivals(known, asked), ["cle_bdf", "date_consultation"])
