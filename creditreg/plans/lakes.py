@@ -14,6 +14,7 @@ from creditreg.operators import audit as AU
 from creditreg.operators import coherence as CO
 from creditreg.operators import history as HI
 from creditreg.operators import lake_metrics as LM
+from creditreg.operators import lake_tree as TR
 from creditreg.operators import reconcile as RE
 from creditreg.session import cut_lineage, new_work_dir
 from creditreg.sources import lake as LK
@@ -240,9 +241,26 @@ def consultation_replay_mismatches(spark, tables_dir):
                                              _rows(spark, tables_dir, "consultation"))
 
 
-def lake_diff(spark, tables_dir, root_a: str | None = None, root_b: str | None = None):
-    """Files differing between two roots (default: the first and last roots by name)."""
+def _two_roots(spark, tables_dir, root_a: str | None, root_b: str | None) -> tuple[str, str]:
+    """The roots to compare; by default the first and last by name."""
     if root_a is None or root_b is None:
         names = read_table(spark, tables_dir, "lakes").agg(F.min("root").alias("a"), F.max("root").alias("b")).first()
         root_a, root_b = root_a or names.a, root_b or names.b
-    return RE.lake_diff(_files(spark, tables_dir), root_a, root_b)
+    return root_a, root_b
+
+
+def lake_diff(spark, tables_dir, root_a: str | None = None, root_b: str | None = None):
+    """Files differing between two roots (default: the first and last roots by name)."""
+    return RE.lake_diff(_files(spark, tables_dir), *_two_roots(spark, tables_dir, root_a, root_b))
+
+
+def lake_row_changes(spark, tables_dir, root_a: str | None = None, root_b: str | None = None, tree: str | None = None):
+    """Rows differing between two roots (default: the first and last by name), found through their hash trees.
+
+    ``tree`` is a folder that ``lake_tree.write_tree`` filled before; without it the trees are built first.
+    """
+    roots, files = _two_roots(spark, tables_dir, root_a, root_b), _files(spark, tables_dir)
+    if tree is None:
+        tree = new_work_dir(spark, "tree")
+        TR.write_tree(files.where(F.col("root").isin(*roots)), tree)
+    return TR.changed_rows(files, TR.changed_files(spark, tree, *roots), *roots)
