@@ -58,3 +58,10 @@ def test_golden_scenario(spark):
     assert ans[(k(4), D(2025, 1, 20))] == ("INSCRIT", None, D(2025, 1, 15))
     assert ans[(k(5), D(2025, 2, 3))] == ("INSCRIT", None, D(2025, 2, 2))
     assert ans[(k(99999), D(2025, 1, 1))] == ("NON_INSCRIT", None, None)
+
+
+def test_byte_orders_are_compared_once_per_key(spark, small_dir):
+    from creditreg.plans.register import byte_order_differences
+    plan = byte_order_differences(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Union", 1)
+    assert "md5" in above and "md5" not in below
